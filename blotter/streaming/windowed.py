@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from blotter.sources.feed import load_incidents, typed_incidents
 from blotter.streaming.source import feed_stream, run_until_caught_up
 
-OUTPUT = "window_start TIMESTAMP, window_end TIMESTAMP, district STRING, n BIGINT"
+# Off: late rows are filtered with the current micro-batch watermark.
+SINGLE_WATERMARK_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def windowed_counts(rows: DataFrame, delay: str = "3 days", width: str = "1 day") -> DataFrame:
@@ -33,11 +34,25 @@ def windowed_counts(rows: DataFrame, delay: str = "3 days", width: str = "1 day"
 def stream_windowed_counts(spark: SparkSession, landing: str, out: str,
                            delay: str = "3 days") -> None:
     """Run over every landed delivery, one per micro-batch; final windows go to
-    ``<out>/windows``."""
-    query = (windowed_counts(feed_stream(spark, landing, 1), delay)
-             .writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start(f"{out}/windows"))
+    ``<out>/windows``.
+
+    Late rows are judged against the watermark of their own micro-batch: with
+    a single stateful operator, Spark otherwise filters late rows with the
+    previous micro-batch's watermark. The setting is captured by the query
+    when it starts and restored in the session afterwards.
+    """
+    previous = spark.conf.get(SINGLE_WATERMARK_KEY, None)
+    spark.conf.set(SINGLE_WATERMARK_KEY, "false")
+    try:
+        query = (windowed_counts(feed_stream(spark, landing, 1), delay)
+                 .writeStream.outputMode("append").format("parquet")
+                 .option("checkpointLocation", f"{out}/checkpoint")
+                 .trigger(availableNow=True).start(f"{out}/windows"))
+    finally:
+        if previous is None:
+            spark.conf.unset(SINGLE_WATERMARK_KEY)
+        else:
+            spark.conf.set(SINGLE_WATERMARK_KEY, previous)
     run_until_caught_up(query)
 
 
