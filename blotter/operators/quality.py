@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import event_date, feed_day
 from blotter.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_bounded
-from blotter.sources.feed import INCIDENT_FIELDS, parse_incident_lines
+from blotter.sources.feed import INCIDENT_FIELDS, incident_code, parse_incident_lines
 
 
 def duplicate_codes(codes: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def delivery_quality(incident_lines: DataFrame, codes: DataFrame,
     loaded = F.col("n_fields") >= len(INCIDENT_FIELDS)
     per_code = parsed.groupBy(
         "file_name", "landed_at", loaded.alias("loaded"),
-        F.when(loaded, F.get("fields", 6)).alias("code"),
+        F.when(loaded, incident_code()).alias("code"),
     ).agg(F.count(F.lit(1)).alias("rows"))
     known = broadcast_bounded(codes.select("code").distinct()
                               .withColumn("known", F.lit(True)),

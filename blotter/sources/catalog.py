@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import delimited_fields, first_field
+from blotter.functions.fields import delimited_fields, field_count, first_field
 
 CATALOG_FIELDS = ("code", "code2", "category", "subcategory", "level")
 TAB = "\t"
@@ -24,10 +24,8 @@ def drop_empty_lines(code_lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def parse_code_lines(code_lines: DataFrame, line: str = "line") -> DataFrame:
-    """Non-empty lines with ``fields`` (ARRAY<STRING>) and ``n_fields`` (INT)."""
-    return (drop_empty_lines(code_lines, line)
-            .withColumn("fields", delimited_fields(line, TAB))
-            .withColumn("n_fields", F.size("fields").cast("int")))
+    """Non-empty lines with their field count ``n_fields`` (INT)."""
+    return drop_empty_lines(code_lines, line).withColumn("n_fields", field_count(line, TAB))
 
 
 def _well_formed() -> Column:
@@ -38,12 +36,14 @@ def load_codes(code_lines: DataFrame, line: str = "line",
                line_no: str = "line_no") -> DataFrame:
     """The five-column catalog, one row per well-formed line, with line_no.
 
-    Fields are read with ``get`` so that an optimizer reordering predicates
-    can never index past the end of a short line.
+    Lines are split only after the field-count filter, and fields are read
+    with ``get``, so no predicate order can index past a short line.
     """
-    parsed = parse_code_lines(code_lines, line).where(_well_formed())
-    return parsed.select(
-        F.col(line_no).alias("line_no"),
+    kept = parse_code_lines(code_lines, line).where(_well_formed())
+    split = kept.select(F.col(line_no).alias("line_no"),
+                        delimited_fields(line, TAB).alias("fields"))
+    return split.select(
+        "line_no",
         *[F.get("fields", i).alias(name) for i, name in enumerate(CATALOG_FIELDS)],
     )
 

@@ -10,10 +10,10 @@ is data; duplicate rows stay duplicate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import delimited_fields
+from blotter.functions.fields import delimited_fields, field_count
 from blotter.functions.times import decimal_number, event_time
 from blotter.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_bounded
 
@@ -26,20 +26,26 @@ COMMA = ","
 
 
 def parse_incident_lines(incident_lines: DataFrame, line: str = "line") -> DataFrame:
-    """All rows with ``fields`` (ARRAY<STRING>) and ``n_fields`` (INT) added."""
-    return (incident_lines
-            .withColumn("fields", delimited_fields(line, COMMA))
-            .withColumn("n_fields", F.size("fields").cast("int")))
+    """All rows with their field count ``n_fields`` (INT) added."""
+    return incident_lines.withColumn("n_fields", field_count(line, COMMA))
+
+
+def incident_code(line: str = "line") -> Column:
+    """The code field (the seventh) of a line with enough fields."""
+    return F.get(delimited_fields(line, COMMA), INCIDENT_FIELDS.index("ucr_ncic_code"))
 
 
 def load_incidents(incident_lines: DataFrame, line: str = "line",
                    keep: tuple[str, ...] = DELIVERY_KEYS) -> DataFrame:
     """The nine-column incident table, one row per well-formed input row.
 
-    ``keep`` names input columns carried in front of the fields.
+    ``keep`` names input columns carried in front of the fields. Lines are
+    split once, after the field-count filter.
     """
-    parsed = parse_incident_lines(incident_lines, line)
-    return parsed.where(F.col("n_fields") >= len(INCIDENT_FIELDS)).select(
+    kept = parse_incident_lines(incident_lines, line).where(
+        F.col("n_fields") >= len(INCIDENT_FIELDS))
+    split = kept.select(*keep, delimited_fields(line, COMMA).alias("fields"))
+    return split.select(
         *keep,
         *[F.get("fields", i).alias(name) for i, name in enumerate(INCIDENT_FIELDS)],
     )
