@@ -28,6 +28,12 @@ def parse_code_lines(code_lines: DataFrame, line: str = "line") -> DataFrame:
     return drop_empty_lines(code_lines, line).withColumn("n_fields", field_count(line, TAB))
 
 
+def _field(i: int) -> Column:
+    # Split parts are never null; saying so keeps the optimizer from adding a
+    # null check that would split the line a second time below the projection.
+    return F.coalesce(F.get("fields", i), F.lit(""))
+
+
 def _well_formed() -> Column:
     return F.col("n_fields") >= len(CATALOG_FIELDS)
 
@@ -37,14 +43,15 @@ def load_codes(code_lines: DataFrame, line: str = "line",
     """The five-column catalog, one row per well-formed line, with line_no.
 
     Lines are split only after the field-count filter, and fields are read
-    with ``get``, so no predicate order can index past a short line.
+    with ``get``, so no predicate order can index past a short line. No
+    column is null.
     """
     kept = parse_code_lines(code_lines, line).where(_well_formed())
     split = kept.select(F.col(line_no).alias("line_no"),
                         delimited_fields(line, TAB).alias("fields"))
     return split.select(
         "line_no",
-        *[F.get("fields", i).alias(name) for i, name in enumerate(CATALOG_FIELDS)],
+        *[_field(i).alias(name) for i, name in enumerate(CATALOG_FIELDS)],
     )
 
 

@@ -47,10 +47,16 @@ def load_incidents(incident_lines: DataFrame, line: str = "line",
     split = kept.select(*keep, delimited_fields(line, COMMA).alias("fields"))
     return split.select(
         *keep,
-        *[F.get("fields", i).alias(name) for i, name in enumerate(INCIDENT_FIELDS)],
+        *[_field(i).alias(name) for i, name in enumerate(INCIDENT_FIELDS)],
     )
 
 
+def _field(i: int) -> Column:
+    # Split parts are never null; saying so keeps the optimizer from adding a
+    # null check that would split the line a second time below the projection.
+    return F.coalesce(F.get("fields", i), F.lit(""))
+
+
 def validate_incident_lines(incident_lines: DataFrame, line: str = "line") -> DataFrame:
     """Every row that cannot be loaded, with ``fields`` and ``reason``.
 
@@ -74,14 +80,16 @@ def latest_deliveries(incident_lines: DataFrame,
     aggregate, one row per file, so a huge file never lands in one task. It
     is broadcast into a semi join when the file count is within the bound.
     Rows equal in file, line number and landing time are copies, so the
-    remaining duplicates collapse in a hash aggregate.
+    remaining duplicates collapse in a hash aggregate with partial
+    aggregation in each task.
     """
     newest = (incident_lines.groupBy("file_name")
               .agg(F.max("landed_at").alias("landed_at")))
     newest = broadcast_bounded(newest, max_broadcast_rows)
     kept = incident_lines.join(newest, ["file_name", "landed_at"], "left_semi")
-    return (kept.dropDuplicates(["file_name", "line_no"])
-            .select("file_name", "line_no", "line", "landed_at"))
+    # Within one delivery, rows with the same line number are copies, so a
+    # hash-aggregated distinct over the four columns keeps one per line.
+    return kept.select("file_name", "line_no", "line", "landed_at").distinct()
 
 
 def typed_incidents(incidents: DataFrame) -> DataFrame:
