@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Narrow sides (a code, a category, a count: well under 100 bytes a row) are
+# broadcast up to a million rows; whole catalog lines, whose subcategory may
+# run to a few hundred characters, up to a fifth of that.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+WIDE_MAX_BROADCAST_ROWS = 200_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -19,7 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_bounded
+from blotter.operators.broadcast import (
+    DEFAULT_MAX_BROADCAST_ROWS,
+    WIDE_MAX_BROADCAST_ROWS,
+    broadcast_bounded,
+)
 from blotter.sources.feed import INCIDENT_FIELDS
 
 
@@ -58,8 +62,12 @@ def match_counts_with(facts: DataFrame, lookup: DataFrame, by: Sequence[str],
 
 
 def enrich_incidents(incidents: DataFrame, codes: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every loaded incident paired with every catalog line of its code."""
+                     max_broadcast_rows: int = WIDE_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Every loaded incident paired with every catalog line of its code.
+
+    Beyond the broadcast bound this is a sort-merge join on the code, where
+    adaptive execution splits the partition of a hot code across tasks.
+    """
     catalog = _bounded(
         codes.select(F.col("line_no").alias("code_line_no"), "code", "code2",
                      "category", "subcategory", "level"),

@@ -90,12 +90,17 @@ def monthly_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     new = feed_source.load_incidents(latest).select(
         event_month("cdatetime").alias("month"), "ucr_ncic_code",
         F.lit(0).alias("archived"))
-    both = old.unionByName(new).where(F.col("month").isNotNull())
-    counts = matching.match_counts(both, codes(spark, tables), ["month", "archived"])
-    return counts.groupBy("month", "category").agg(
+    counts = matching.match_counts(old.unionByName(new), codes(spark, tables),
+                                   ["month", "archived"])
+    # Unreadable times count under a null month, dropped at the end through an
+    # aggregate column: a filter on the month itself would be pushed down to
+    # the raw lines, where filters re-evaluate every use of the parsed text.
+    monthly = counts.groupBy("month", "category").agg(
         F.sum("n").cast("bigint").alias("n"),
         F.sum(F.when(F.col("archived") == 1, F.col("n")).otherwise(0)).cast("bigint")
-        .alias("from_archive"))
+        .alias("from_archive"),
+        F.max(F.col("month").isNotNull()).alias("_timed"))
+    return monthly.where("_timed").drop("_timed")
 
 
 def location_hotspots(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
