@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 from blotter.operators import groups, matching, reports
 from blotter.plans import archive, batch_reports
@@ -41,6 +43,13 @@ EXPECTED_COUNTS = {"[,Theft,1]", "[1,Burglary,1]", "[1,Theft,2]", "[1,Trespass,1
                    "[2,Arson,1]", "[2,Fraud, Wire,1]", "[4,,1]"}
 
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def tables(spark, folder):
     code_lines = spark.createDataFrame([(i + 1, x) for i, x in enumerate(SMALL_CODES)],
                                        "line_no bigint, line string")
@@ -148,3 +157,37 @@ def test_report_entry_items_equal_counts(spark, scratch):
     rows = got.collect()
     assert sum(r.n for r in rows) == 8
     assert all(r.n == r.items for r in rows)
+
+
+def test_shuffle_join_path_equals_broadcast_path_with_a_hot_code(spark, scratch):
+    code_lines, incident_lines = tables(spark, scratch)
+    codes = catalog.load_codes(code_lines)
+    # Made-up feed where one code holds a third of the rows.
+    hot = spark.createDataFrame(
+        [("drop/2026-07-01/s1_20260701.csv", i, f"1/1/06 0:00,x,{i % 6},1A,1,d,"
+          f"{'2201' if i % 3 == 0 else '110' + str(i % 5)},1,1", dt.datetime(2026, 7, 2))
+         for i in range(3000)],
+        "file_name string, line_no bigint, line string, landed_at timestamp")
+    incidents = feed.load_incidents(hot.unionByName(incident_lines))
+    previous = {k: spark.conf.get(k) for k in (
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for build in (
+            lambda m: matching.match_counts(incidents, codes, ["district"], max_broadcast_rows=m),
+            lambda m: matching.enrich_incidents(incidents, codes, max_broadcast_rows=m),
+            lambda m: matching.unmatched_incidents(incidents, codes, max_broadcast_rows=m),
+            lambda m: matching.lookup_categories(incidents, codes, max_broadcast_rows=m),
+        ):
+            shuffled, broadcast = build(0), build(1000)
+            assert "BroadcastHashJoin" not in plan_text(shuffled)
+            assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
