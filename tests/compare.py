@@ -24,8 +24,8 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 
 def normal(value):
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        # Both sides must give naive UTC wall-clock times; an aware value is
+        # kept as is so that it shows up as a difference.
         return value
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
