@@ -7,6 +7,7 @@ so it runs inside whole-stage code generation with no Python per row.
 from blotter.functions.fields import (
     code_prefix,
     delimited_fields,
+    fail_on,
     field_count,
     first_field,
     strip_trailing,
@@ -27,6 +28,7 @@ __all__ = [
     "event_date",
     "event_month",
     "event_time",
+    "fail_on",
     "feed_day",
     "field_count",
     "first_field",

@@ -66,3 +66,12 @@ def code_prefix(code: Column | str, length: int = 2) -> Column:
     """
     c = _col(code)
     return F.when(F.length(c) >= length, F.substring(c, 1, length))
+
+
+def fail_on(bad: Column, message: Column) -> Column:
+    """A predicate that is true for good rows and stops the job on a bad one.
+
+    Used in a ``where`` before the rows are narrowed, so the check runs even
+    when the fields it guards are pruned away later.
+    """
+    return F.when(bad, F.raise_error(message)).otherwise(F.lit(True))

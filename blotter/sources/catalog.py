@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import delimited_fields, field_count, first_field
+from blotter.functions.fields import delimited_fields, fail_on, field_count, first_field
 
 CATALOG_FIELDS = ("code", "code2", "category", "subcategory", "level")
 TAB = "\t"
@@ -39,14 +39,21 @@ def _well_formed() -> Column:
 
 
 def load_codes(code_lines: DataFrame, line: str = "line",
-               line_no: str = "line_no") -> DataFrame:
+               line_no: str = "line_no", on_malformed: str = "set_aside") -> DataFrame:
     """The five-column catalog, one row per well-formed line, with line_no.
 
     Lines are split only after the field-count filter, and fields are read
     with ``get``, so no predicate order can index past a short line. No
-    column is null.
+    column is null. With ``on_malformed="fail"`` a line with fewer than five
+    fields stops the job instead of being set aside.
     """
-    kept = parse_code_lines(code_lines, line).where(_well_formed())
+    parsed = parse_code_lines(code_lines, line)
+    if on_malformed == "fail":
+        parsed = parsed.where(fail_on(~_well_formed(), F.concat(
+            F.lit("malformed catalog line "), F.col(line_no).cast("string"))))
+    elif on_malformed != "set_aside":
+        raise ValueError("on_malformed must be 'set_aside' or 'fail'")
+    kept = parsed.where(_well_formed())
     split = kept.select(F.col(line_no).alias("line_no"),
                         delimited_fields(line, TAB).alias("fields"))
     return split.select(

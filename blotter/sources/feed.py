@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import delimited_fields, field_count
+from blotter.functions.fields import delimited_fields, fail_on, field_count
 from blotter.functions.times import decimal_number, event_time
 from blotter.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_bounded
 
@@ -36,14 +36,22 @@ def incident_code(line: str = "line") -> Column:
 
 
 def load_incidents(incident_lines: DataFrame, line: str = "line",
-                   keep: tuple[str, ...] = DELIVERY_KEYS) -> DataFrame:
+                   keep: tuple[str, ...] = DELIVERY_KEYS,
+                   on_malformed: str = "set_aside") -> DataFrame:
     """The nine-column incident table, one row per well-formed input row.
 
     ``keep`` names input columns carried in front of the fields. Lines are
-    split once, after the field-count filter.
+    split once, after the field-count filter. With ``on_malformed="fail"`` an
+    empty or short line stops the job instead of being set aside.
     """
-    kept = parse_incident_lines(incident_lines, line).where(
-        F.col("n_fields") >= len(INCIDENT_FIELDS))
+    parsed = parse_incident_lines(incident_lines, line)
+    well_formed = F.col("n_fields") >= len(INCIDENT_FIELDS)
+    if on_malformed == "fail":
+        parsed = parsed.where(fail_on(~well_formed, F.concat(
+            F.lit("malformed incident line: "), F.col(line))))
+    elif on_malformed != "set_aside":
+        raise ValueError("on_malformed must be 'set_aside' or 'fail'")
+    kept = parsed.where(well_formed)
     split = kept.select(*keep, delimited_fields(line, COMMA).alias("fields"))
     return split.select(
         *keep,

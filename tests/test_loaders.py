@@ -132,3 +132,17 @@ def test_loaded_and_rejected_rows_cover_the_feed(spark):
     rejected = feed.validate_incident_lines(lines).count()
     assert loaded + rejected == lines.count()
     assert lines.where(F.length("line") == 0).count() == 1
+
+
+def test_fail_mode_stops_on_a_malformed_line_even_when_fields_are_unused(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    bad_catalog = code_lines(spark, ["1101\t0\tTheft\tMail\tM", "1105\t0\tTheft"])
+    with pytest.raises(PySparkException, match="malformed catalog line 2"):
+        catalog.load_codes(bad_catalog, on_malformed="fail").select("code").count()
+    bad_feed = feed_lines(spark, [INCIDENTS[1], ""])
+    with pytest.raises(PySparkException, match="malformed incident line"):
+        feed.load_incidents(bad_feed, on_malformed="fail").select("district").collect()
+    good = catalog.load_codes(bad_catalog.where("line_no = 1"), on_malformed="fail")
+    assert good.count() == 1
