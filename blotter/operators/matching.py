@@ -85,14 +85,9 @@ def lookup_categories(incidents: DataFrame, codes: DataFrame,
     return joined.select(lookup["code"], "district", "category")
 
 
-def unmatched_incidents(incidents: DataFrame, codes: DataFrame,
-                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Incidents whose code is on no catalog line, with ``zero_fix``.
-
-    ``zero_fix`` is true when '0' followed by the code is a catalog code. One
-    keyed table answers both questions in a single join: a catalog code marks
-    itself as exact, and a code starting with '0' marks the code without it.
-    """
+def _code_keys(codes: DataFrame, max_rows: int) -> DataFrame:
+    """``(key, exact, zero)``: a catalog code marks itself as exact, and a code
+    starting with '0' marks the code without that zero."""
     exact = codes.select(F.col("code").alias("key"), F.lit(True).alias("exact"),
                          F.lit(False).alias("zero"))
     zero = (codes.where(F.col("code").startswith("0"))
@@ -100,12 +95,36 @@ def unmatched_incidents(incidents: DataFrame, codes: DataFrame,
                     F.lit(True).alias("zero")))
     keys = (exact.unionByName(zero).groupBy("key")
             .agg(F.max("exact").alias("exact"), F.max("zero").alias("zero")))
-    keys = broadcast_bounded(keys, max_broadcast_rows,
+    return broadcast_bounded(keys, max_rows,
                              bound_by=codes.select("code").unionByName(codes.select("code")))
-    joined = incidents.join(keys, incidents["ucr_ncic_code"] == keys["key"], "left")
+
+
+def _unmatched(facts: DataFrame, codes: DataFrame, max_rows: int) -> DataFrame:
+    keys = _code_keys(codes, max_rows)
+    joined = facts.join(keys, facts["ucr_ncic_code"] == keys["key"], "left")
     return (joined.where(F.col("exact").isNull() | ~F.col("exact"))
-            .select("file_name", "line_no", "landed_at", "district", "ucr_ncic_code",
-                    F.coalesce(F.col("zero"), F.lit(False)).alias("zero_fix")))
+            .withColumn("zero_fix", F.coalesce(F.col("zero"), F.lit(False))))
+
+
+def unmatched_incidents(incidents: DataFrame, codes: DataFrame,
+                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Incidents whose code is on no catalog line, with ``zero_fix``.
+
+    ``zero_fix`` is true when '0' followed by the code is a catalog code. One
+    keyed table answers both questions in a single join.
+    """
+    return _unmatched(incidents, codes, max_broadcast_rows).select(
+        "file_name", "line_no", "landed_at", "district", "ucr_ncic_code", "zero_fix")
+
+
+def unmatched_code_counts(incidents: DataFrame, codes: DataFrame,
+                          max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``(ucr_ncic_code, n, zero_fix)``: incidents per code missing from the
+    catalog, the gaps a catalog update would close. Incidents are counted per
+    code before the catalog check, so the join sees one row per code."""
+    per_code = incidents.groupBy("ucr_ncic_code").agg(F.count(F.lit(1)).alias("n"))
+    return _unmatched(per_code, codes, max_broadcast_rows).select(
+        "ucr_ncic_code", "n", "zero_fix")
 
 
 def code_prefix_incident_counts(incidents: DataFrame, codes: DataFrame,

@@ -85,3 +85,13 @@ def late_reports(incidents: DataFrame) -> DataFrame:
         F.count_if(late).alias("n_late"),
         F.max(F.when(late, F.datediff("feed_day", "event_date"))).cast("int")
         .alias("max_lag_days"))
+
+
+def beat_district_mismatches(incidents: DataFrame) -> DataFrame:
+    """``(district, n, n_mismatched)``: loaded incidents per district and how
+    many carry a beat whose leading digit names another district (a beat is
+    the district digit and a letter, such as ``3B``)."""
+    leading = F.substring("beat", 1, 1)
+    mismatched = (F.length("beat") > 0) & (leading != F.col("district"))
+    return incidents.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(mismatched).alias("n_mismatched"))

@@ -137,3 +137,13 @@ def daily_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     latest = feed_source.latest_deliveries(incident_lines(spark, tables))
     loaded = feed_source.load_incidents(latest).withColumn("feed_day", feed_day("file_name"))
     return matching.match_counts(loaded, codes(spark, tables), ["feed_day", "district"])
+
+
+def unmatched_code_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed incidents per code missing from the catalog."""
+    return matching.unmatched_code_counts(incidents(spark, tables), codes(spark, tables))
+
+
+def beat_district_mismatches(spark: SparkSession, tables: str) -> DataFrame:
+    """Per district, loaded feed incidents whose beat names another district."""
+    return quality.beat_district_mismatches(incidents(spark, tables))
