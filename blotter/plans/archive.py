@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter import session
 from blotter.functions.times import decimal_number, event_month
 from blotter.operators import classify, groups, hotspots, matching, reports
+from blotter.plans import feed
 from blotter.sources import feed as feed_source
 from blotter.sources.catalog import load_codes
 from blotter.sources.sinks import read_partitioned_lines, write_lines
@@ -86,8 +87,7 @@ def monthly_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     old = archive(spark, tables).select(
         event_month("cdatetime").alias("month"), "ucr_ncic_code",
         F.lit(1).alias("archived"))
-    latest = feed_source.latest_deliveries(read_table(spark, tables, "incident_lines"))
-    new = feed_source.load_incidents(latest).select(
+    new = feed.newest_incidents(spark, tables, ["cdatetime", "ucr_ncic_code"]).select(
         event_month("cdatetime").alias("month"), "ucr_ncic_code",
         F.lit(0).alias("archived"))
     counts = matching.match_counts(old.unionByName(new), codes(spark, tables),

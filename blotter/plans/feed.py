@@ -80,9 +80,15 @@ def delivery_lags(spark: SparkSession, tables: str) -> DataFrame:
     return quality.delivery_lags(incident_lines(spark, tables))
 
 
+def newest_incidents(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
+    """Loaded incidents of each file's newest delivery, once per line number,
+    with ``file_name``, ``line_no`` and ``columns``."""
+    rows = feed_source.newest_delivery_rows(incident_lines(spark, tables))
+    return feed_source.once_per_line(feed_source.load_incidents(rows), columns)
+
+
 def late_reports(spark: SparkSession, tables: str) -> DataFrame:
-    latest = feed_source.latest_deliveries(incident_lines(spark, tables))
-    return quality.late_reports(feed_source.load_incidents(latest))
+    return quality.late_reports(newest_incidents(spark, tables, ["cdatetime"]))
 
 
 def malformed_rate_by_delivery(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,9 +140,9 @@ def code_prefix_incident_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Matched pairs per feed day, district and category over newest deliveries."""
-    latest = feed_source.latest_deliveries(incident_lines(spark, tables))
-    loaded = feed_source.load_incidents(latest).withColumn("feed_day", feed_day("file_name"))
-    return matching.match_counts(loaded, codes(spark, tables), ["feed_day", "district"])
+    loaded = newest_incidents(spark, tables, ["district", "ucr_ncic_code"])
+    with_day = loaded.withColumn("feed_day", feed_day("file_name"))
+    return matching.match_counts(with_day, codes(spark, tables), ["feed_day", "district"])
 
 
 def unmatched_code_counts(spark: SparkSession, tables: str) -> DataFrame:

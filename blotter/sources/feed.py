@@ -80,24 +80,36 @@ def validate_incident_lines(incident_lines: DataFrame, line: str = "line") -> Da
                     F.col("n_fields").alias("fields"), "reason"))
 
 
-def latest_deliveries(incident_lines: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows of each file's newest delivery, one per ``(file_name, line_no)``.
+def newest_delivery_rows(incident_lines: DataFrame,
+                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of each file's newest delivery, copies still included.
 
     The newest ``landed_at`` per file comes from a partial-then-final
     aggregate, one row per file, so a huge file never lands in one task. It
     is broadcast into a semi join when the file count is within the bound.
-    Rows equal in file, line number and landing time are copies, so the
-    remaining duplicates collapse in a hash aggregate with partial
-    aggregation in each task.
     """
     newest = (incident_lines.groupBy("file_name")
               .agg(F.max("landed_at").alias("landed_at")))
     newest = broadcast_bounded(newest, max_broadcast_rows)
-    kept = incident_lines.join(newest, ["file_name", "landed_at"], "left_semi")
-    # Within one delivery, rows with the same line number are copies, so a
-    # hash-aggregated distinct over the four columns keeps one per line.
-    return kept.select("file_name", "line_no", "line", "landed_at").distinct()
+    return incident_lines.join(newest, ["file_name", "landed_at"], "left_semi")
+
+
+def once_per_line(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``(file_name, line_no, *columns)`` with one row per file and line number.
+
+    Within one delivery, rows with the same line number are copies, so a
+    hash-aggregated distinct over just the needed columns keeps one per line;
+    parsing first means only those narrow columns are shuffled.
+    """
+    return rows.select("file_name", "line_no", *columns).distinct()
+
+
+def latest_deliveries(incident_lines: DataFrame,
+                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of each file's newest delivery, one per ``(file_name, line_no)``,
+    all four columns unchanged."""
+    rows = newest_delivery_rows(incident_lines, max_broadcast_rows)
+    return once_per_line(rows, ["line", "landed_at"])
 
 
 def typed_incidents(incidents: DataFrame) -> DataFrame:
