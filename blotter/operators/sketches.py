@@ -9,9 +9,13 @@ code holding a third of all rows adds one row per task, not one per incident.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import shared_root
+
 
 def approx_distinct_by(df: DataFrame, key: str, value: str,
                        relative_error: float = 0.02) -> DataFrame:
@@ -25,11 +29,13 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """``(key, n_est)`` for every value holding at least ``share`` of the rows.
 
     The counts per value are exact, so the report holds exactly the values at
-    or above the threshold. The total comes from a window over the per-value
-    table, one row per distinct value.
+    or above the threshold. The per-value counts are checkpointed to the
+    shared folder; their total is one number read back from them, and the
+    threshold is compared in whole numbers (``n * den >= total * num``).
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_est"))
-    total = F.sum("n_est").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .where(F.col("n_est") >= F.lit(share) * F.col("_total"))
-            .select(key, "n_est"))
+    shared_root(df.sparkSession)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_est")).checkpoint(eager=True)
+    total = counts.agg(F.sum("n_est")).first()[0] or 0
+    exact = Fraction(str(share))
+    return counts.where(F.col("n_est") * F.lit(exact.denominator)
+                        >= F.lit(total * exact.numerator)).select(key, "n_est")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.broadcast import broadcast_bounded
 from blotter.sources.feed import latest_deliveries, load_incidents, validate_incident_lines
+from blotter.session import shared_root
 from blotter.sources.sinks import path_exists
 from blotter.streaming.source import feed_stream, run_until_caught_up
 
@@ -54,6 +55,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
 def stream_ingest(spark: SparkSession, landing: str, out: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Ingest every delivery landed under ``landing`` into ``out``."""
+    shared_root(spark)
     query = (feed_stream(spark, landing, max_files_per_trigger).writeStream
              .foreachBatch(lambda batch, epoch_id: ingest_batch(spark, batch, out))
              .option("checkpointLocation", f"{out}/checkpoint")
