@@ -10,6 +10,7 @@ from blotter.operators import groups, matching, reports
 from blotter.plans import archive, batch_reports
 from blotter.sources import catalog, feed
 
+# A made-up catalog and feed small enough to work out the reports by hand.
 SMALL_CODES = [
     "1101\t0\tTheft\tShoplifting\tM",
     "1102\t0\tTheft\tBicycle\tM",
@@ -191,3 +192,18 @@ def test_shuffle_join_path_equals_broadcast_path_with_a_hot_code(spark, scratch)
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_report_entry_writes_nothing_when_a_folder_exists(spark, scratch):
+    import os
+
+    tables(spark, scratch)
+    root = f"{scratch}/reports"
+    os.makedirs(f"{root}/counts")
+    try:
+        batch_reports.run_reports(spark, f"{scratch}/code_lines.parquet",
+                                  f"{scratch}/incident_lines.parquet", root)
+        raise AssertionError("an existing output folder must be refused")
+    except FileExistsError:
+        pass
+    assert os.listdir(root) == ["counts"]

@@ -22,6 +22,7 @@ def feed_lines(spark, lines, file_name="drop/2026-07-01/s001_20260701.csv", land
                                  "file_name string, line_no bigint, line string, landed_at timestamp")
 
 
+# Made-up catalog and feed lines, odd ones included, for the loader tests.
 CATALOG = [
     "code\tcode2\tcategory\tsubcategory\tlevel",
     "1101\t0\tTheft\tShoplifting\tM",

@@ -7,6 +7,7 @@ import os
 
 from blotter.streaming import deliveries, ingest, windowed
 
+# Made-up catalog lines and feed files for the streaming tests.
 CATALOG = ["1101\t0\tTheft\tShoplifting\tM", "2201\t0\tBurglary\tHome\tF",
            "2201\t1\tTrespass\tHome\tM"]
 FILE_A = "drop/2026-07-01/s1_20260701.csv"
@@ -92,3 +93,22 @@ def test_ingest_keeps_newest_delivery_whatever_the_order(spark, scratch):
     assert [(r.file_name, r.line_no, r.reason) for r in quarantine] == [(FILE_A, 3, "empty")]
     rerun = ingest.run_ingest(spark, landing, out).collect()
     assert sorted(map(tuple, rerun)) == sorted(map(tuple, table))
+
+
+def test_replayed_delivery_batch_rewrites_only_its_own_folders(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, 0, FILE_A, DAY, [incident("7/1/26", "1101")])
+    land(spark, landing, 1, FILE_B, DAY, [incident("7/2/26", "2201")])
+    first = sorted(map(tuple, deliveries.run_delivery_counts(
+        spark, codes(spark), landing, out).collect()))
+    folders_before = sorted(os.listdir(f"{out}/reports"))
+    # Drop the record of the last finished micro-batch, as a crash between
+    # writing its output and committing it would, so the restart replays it.
+    commits = sorted((n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        if os.path.exists(f"{out}/checkpoint/commits/{name}"):
+            os.remove(f"{out}/checkpoint/commits/{name}")
+    replayed = sorted(map(tuple, deliveries.run_delivery_counts(
+        spark, codes(spark), landing, out).collect()))
+    assert replayed == first
+    assert sorted(os.listdir(f"{out}/reports")) == folders_before
