@@ -95,3 +95,18 @@ def beat_district_mismatches(incidents: DataFrame) -> DataFrame:
     mismatched = (F.length("beat") > 0) & (leading != F.col("district"))
     return incidents.groupBy("district").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(mismatched).alias("n_mismatched"))
+
+
+def delivery_quality_trend(figures: DataFrame) -> DataFrame:
+    """``(feed_day, n_deliveries, n_rows, n_malformed, n_unmatched,
+    malformed_share, unmatched_share)`` from per-delivery figures, to watch
+    the health of the sources day by day. Shares are over all rows of the
+    day's deliveries."""
+    daily = figures.groupBy(feed_day("file_name").alias("feed_day")).agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.sum("n_malformed").cast("bigint").alias("n_malformed"),
+        F.sum("n_unmatched").cast("bigint").alias("n_unmatched"))
+    return daily.select(
+        "*", (F.col("n_malformed") / F.col("n_rows")).cast("double").alias("malformed_share"),
+        (F.col("n_unmatched") / F.col("n_rows")).cast("double").alias("unmatched_share"))

@@ -153,3 +153,9 @@ def unmatched_code_counts(spark: SparkSession, tables: str) -> DataFrame:
 def beat_district_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     """Per district, loaded feed incidents whose beat names another district."""
     return quality.beat_district_mismatches(incidents(spark, tables))
+
+
+def delivery_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed day, malformed and unmatched rows across that day's deliveries."""
+    return quality.delivery_quality_trend(
+        quality.delivery_quality(incident_lines(spark, tables), codes(spark, tables)))
