@@ -46,6 +46,9 @@ def range_partition(df: DataFrame, column: str = "district", partitions: int = 6
     """Rows unchanged, laid out in ``partitions`` contiguous ranges of ``column``.
 
     Range bounds come from sampling; equal values always share a partition.
+    Each range holds a whole district, so on large inputs a stored layout is
+    better written with ``partitionBy`` on the district, where a district's
+    rows may span many files.
     """
     return df.repartitionByRange(partitions, F.col(column).asc_nulls_first())
 
