@@ -16,12 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.broadcast import broadcast_bounded
-from blotter.sources.feed import latest_deliveries, load_incidents, validate_incident_lines
+from blotter.sources.feed import (
+    INCIDENT_FIELDS,
+    latest_deliveries,
+    load_incidents,
+    validate_incident_lines,
+)
 from blotter.session import shared_root
 from blotter.sources.sinks import path_exists
 from blotter.streaming.source import feed_stream, run_until_caught_up
 
 
+# Schemas of the written tables, so that a table whose deliveries so far had
+# no loadable line (no data file yet) still reads as an empty table.
+INCIDENT_TABLE = ", ".join(
+    ["line_no BIGINT", "landed_at TIMESTAMP"]
+    + [f"{name} STRING" for name in INCIDENT_FIELDS] + ["file_name STRING"])
+CURRENT_TABLE = "landed_at TIMESTAMP, file_name STRING"
+
+
 def _overwrite_files(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(path))
@@ -63,10 +76,22 @@ def stream_ingest(spark: SparkSession, landing: str, out: str,
     run_until_caught_up(query)
 
 
+def read_incident_table(spark: SparkSession, out: str) -> DataFrame:
+    """The ingested incidents: rows of each file's current delivery only.
+
+    Reading through the table of current deliveries (one row per file) also
+    hides the rows of a replaced delivery when its replacement had no
+    loadable line, so that file's partition received nothing to overwrite it.
+    """
+    table = spark.read.schema(INCIDENT_TABLE).parquet(f"{out}/incidents")
+    current = broadcast_bounded(spark.read.schema(CURRENT_TABLE).parquet(f"{out}/current"))
+    kept = table.join(current, ["file_name", "landed_at"], "left_semi")
+    return kept.select("file_name", "line_no", "landed_at", "cdatetime", "address",
+                       "district", "beat", "grid", "crimedescr", "ucr_ncic_code",
+                       "latitude", "longitude")
+
+
 def run_ingest(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Ingest every landed delivery and return the incident table."""
     stream_ingest(spark, landing, out)
-    table = spark.read.parquet(f"{out}/incidents")
-    return table.select("file_name", "line_no", "landed_at", "cdatetime", "address",
-                        "district", "beat", "grid", "crimedescr", "ucr_ncic_code",
-                        "latitude", "longitude")
+    return read_incident_table(spark, out)

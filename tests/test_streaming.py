@@ -112,3 +112,14 @@ def test_replayed_delivery_batch_rewrites_only_its_own_folders(spark, scratch):
         spark, codes(spark), landing, out).collect()))
     assert replayed == first
     assert sorted(os.listdir(f"{out}/reports")) == folders_before
+
+
+def test_ingest_replacement_without_loadable_lines_hides_older_rows(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, 0, FILE_A, DAY, [incident("7/1/26", "1101")])
+    first = ingest.run_ingest(spark, landing, out).collect()
+    assert [(r.file_name, r.landed_at) for r in first] == [(FILE_A, DAY)]
+    land(spark, landing, 1, FILE_A, DAY + dt.timedelta(days=1), ["", "7/1/26 2:00,cut"])
+    assert ingest.run_ingest(spark, landing, out).count() == 0
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert reasons == ["empty", "few_fields"]
