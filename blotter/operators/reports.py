@@ -9,7 +9,8 @@ kept, sorted by code point and joined with ','. It is built from the counts:
 each ``(category, n)`` pair becomes ``n`` copies with ``repeat``, so no
 per-incident list is ever collected or shuffled. The list text itself still
 grows with the number of matches, so the count report is the one to use at
-scale.
+scale: a list whose text would pass the largest string Spark holds stops the
+job with a message naming its group, instead of being cut short.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The largest byte length of one string value in Spark.
+MAX_LIST_BYTES = 2**31 - 16
+
 
 def _categories_text(pairs: Column) -> Column:
     copies = F.transform(pairs, lambda p: F.repeat(F.concat(p["category"], F.lit(",")),
@@ -29,9 +33,19 @@ def _categories_text(pairs: Column) -> Column:
 
 
 def category_lists(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``(*by, categories)`` from ``(*by, category, n)`` counts."""
+    """``(*by, categories)`` from ``(*by, category, n)`` counts.
+
+    The text's byte length is summed in the same aggregate, one item and
+    separator per match, and checked before the list is built.
+    """
     pairs = F.sort_array(F.collect_list(F.struct("category", "n")))
-    return counts.groupBy(*by).agg(_categories_text(pairs).alias("categories"))
+    size = F.sum((F.octet_length("category") + 1) * F.col("n")) - 1
+    lists = counts.groupBy(*by).agg(pairs.alias("_pairs"), size.alias("_bytes"))
+    too_long = F.raise_error(F.concat(
+        F.lit("category list too long for one value; use the count report; group "),
+        F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in by])))
+    text = F.when(F.col("_bytes") <= MAX_LIST_BYTES, _categories_text(F.col("_pairs")))
+    return lists.select(*by, text.otherwise(too_long).alias("categories"))
 
 
 def category_items(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
+
 from blotter.operators import groups, matching, reports
 from blotter.plans import archive, batch_reports
 from blotter.sources import catalog, feed
@@ -127,6 +129,15 @@ def test_null_district_is_written_as_null(spark, scratch):
     assert counts.select(reports.count_line()).first()[0] == "[null,A,2]"
 
 
+def test_list_past_the_string_limit_stops_the_job(spark):
+    counts = spark.createDataFrame([("1", "A", 1), ("2", "AB", 2**30)],
+                                   "district string, category string, n bigint")
+    lists = reports.category_lists(counts, ["district"])
+    assert lists.where("district = '1'").first().categories == "A"
+    with pytest.raises(Exception, match="category list too long"):
+        lists.where("district = '2'").collect()
+
+
 def test_rollup_tells_totals_from_null_districts(spark):
     counts = spark.createDataFrame([(None, "A", 2), ("1", "A", 1), ("1", "B", 3)],
                                    "district string, category string, n bigint")
