@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.fields import delimited_fields, fail_on, field_count
 from blotter.functions.times import decimal_number, event_time
 from blotter.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_bounded
+from blotter.session import shared_root
 
 INCIDENT_FIELDS = (
     "cdatetime", "address", "district", "beat", "grid",
@@ -85,11 +86,14 @@ def newest_delivery_rows(incident_lines: DataFrame,
     """Rows of each file's newest delivery, copies still included.
 
     The newest ``landed_at`` per file comes from a partial-then-final
-    aggregate, one row per file, so a huge file never lands in one task. It
-    is broadcast into a semi join when the file count is within the bound.
+    aggregate, one row per file, so a huge file never lands in one task. The
+    aggregate is checkpointed to the shared folder so that the size check
+    and the join read it instead of scanning the feed twice; it is broadcast
+    into a semi join when the file count is within the bound.
     """
+    shared_root(incident_lines.sparkSession)
     newest = (incident_lines.groupBy("file_name")
-              .agg(F.max("landed_at").alias("landed_at")))
+              .agg(F.max("landed_at").alias("landed_at"))).checkpoint(eager=True)
     newest = broadcast_bounded(newest, max_broadcast_rows)
     return incident_lines.join(newest, ["file_name", "landed_at"], "left_semi")
 
