@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blotter.sources import catalog, feed
@@ -147,3 +149,65 @@ def test_fail_mode_stops_on_a_malformed_line_even_when_fields_are_unused(spark):
         feed.load_incidents(bad_feed, on_malformed="fail").select("district").collect()
     good = catalog.load_codes(bad_catalog.where("line_no = 1"), on_malformed="fail")
     assert good.count() == 1
+
+
+# Random lines for the property tests: short fields from an alphabet with
+# both delimiters, quotes, spaces and non-ASCII letters, so splits shift and
+# trailing delimiters pile up.
+FIELD_TEXT = st.text(alphabet=['a', '0', ' ', '"', ',', '\t', 'Ñ', ' ', '–'], max_size=3)
+
+
+def _lines(delimiter: str):
+    fields = st.lists(FIELD_TEXT, max_size=12)
+    return st.lists(fields.map(delimiter.join), min_size=1, max_size=60)
+
+
+def _split_like_the_loaders(line: str, delimiter: str) -> list[str]:
+    """Plain-Python statement of the rule: drop trailing delimiters, then
+    split on every delimiter; nothing left means no fields."""
+    rest = line.rstrip(delimiter)
+    return rest.split(delimiter) if rest else []
+
+
+@settings(max_examples=8, deadline=None)
+@given(_lines(","))
+def test_feed_loader_equals_the_split_rule(spark, lines):
+    df = feed_lines(spark, lines)
+    loaded = {r.line_no: tuple(r)[3:] for r in feed.load_incidents(df).collect()}
+    rejected = {r.line_no: (r.fields, r.reason)
+                for r in feed.validate_incident_lines(df).collect()}
+    want_loaded, want_rejected = {}, {}
+    for no, line in enumerate(lines, start=1):
+        fields = _split_like_the_loaders(line, ",")
+        if len(fields) >= 9:
+            want_loaded[no] = tuple(fields[:9])
+        else:
+            want_rejected[no] = (len(fields), "empty" if line == "" else "few_fields")
+    assert loaded == want_loaded
+    assert rejected == want_rejected
+
+
+@settings(max_examples=8, deadline=None)
+@given(_lines("\t"))
+def test_catalog_loader_equals_the_split_rule(spark, lines):
+    df = code_lines(spark, lines)
+    loaded = {r.line_no: tuple(r)[1:] for r in catalog.load_codes(df).collect()}
+    rejected = {r.line_no: (r.fields, r.reason)
+                for r in catalog.validate_code_lines(df).collect()}
+    codes = dict(catalog.extract_codes(df).select("line_no", "code").collect())
+    want_loaded, want_rejected, want_codes = {}, {}, {}
+    for no, line in enumerate(lines, start=1):
+        if line == "":
+            continue
+        fields = _split_like_the_loaders(line, "\t")
+        code = line.split("\t", 1)[0]
+        want_codes[no] = code
+        if len(fields) < 5:
+            want_rejected[no] = (len(fields), "few_fields")
+            continue
+        want_loaded[no] = tuple(fields[:5])
+        if len(code) < 2:
+            want_rejected[no] = (len(fields), "short_code")
+    assert loaded == want_loaded
+    assert rejected == want_rejected
+    assert codes == want_codes
