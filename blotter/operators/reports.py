@@ -102,3 +102,19 @@ def top_categories(counts: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("district").orderBy(F.col("n").desc(), F.col("category").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col("rank") <= k).select("district", "rank", "category", "n")
+
+
+def repeat_addresses(archived: DataFrame, current: DataFrame) -> DataFrame:
+    """``(address, archive_n, feed_n)`` for every non-blank address with
+    incidents both in ``archived`` and in ``current``.
+
+    Addresses match exactly. Each side is counted per address with a
+    partial-then-final aggregate before the join, so the join sees one row
+    per address and side: an address holding a large share of all rows
+    costs one row, never a pair per incident, and the join reuses the
+    aggregates' hash partitioning on the address.
+    """
+    def per_address(incidents: DataFrame, name: str) -> DataFrame:
+        return (incidents.where(F.trim("address") != "")
+                .groupBy("address").agg(F.count(F.lit(1)).alias(name)))
+    return per_address(archived, "archive_n").join(per_address(current, "feed_n"), "address")

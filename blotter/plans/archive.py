@@ -103,6 +103,13 @@ def monthly_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     return monthly.where("_timed").drop("_timed")
 
 
+def repeat_addresses(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses with incidents in the archive and in the current feed (each
+    file's newest delivery, once per line), counted on each side."""
+    current = feed.newest_incidents(spark, tables, ["address"])
+    return reports.repeat_addresses(archive(spark, tables), current)
+
+
 def location_hotspots(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
     """k-means hotspots of archive and feed coordinates."""
     old = archive(spark, tables).select(decimal_number("latitude").alias("latitude"),

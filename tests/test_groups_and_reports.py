@@ -218,3 +218,16 @@ def test_report_entry_writes_nothing_when_a_folder_exists(spark, scratch):
     except FileExistsError:
         pass
     assert os.listdir(root) == ["counts"]
+
+
+def test_repeat_addresses_counts_each_side_and_skips_blank(spark):
+    # Made-up addresses: a hot one on both sides, one per side only, blanks and a null.
+    old = spark.createDataFrame(
+        [("1 A ST",)] * 5 + [("2 B ST",), (" ",), ("",), (None,), ("3 C ST",)],
+        "address string")
+    new = spark.createDataFrame(
+        [("1 A ST",)] * 3 + [("3 C ST",), ("3 C ST",), ("4 D ST",), (" ",), (None,), ("1 a st",)],
+        "address string")
+    rows = {r.address: (r.archive_n, r.feed_n)
+            for r in reports.repeat_addresses(old, new).collect()}
+    assert rows == {"1 A ST": (5, 3), "3 C ST": (1, 2)}
