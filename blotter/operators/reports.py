@@ -104,17 +104,38 @@ def top_categories(counts: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("district", "rank", "category", "n")
 
 
+def counts_on_both_sides(archived: DataFrame, current: DataFrame,
+                         keys: list[str]) -> DataFrame:
+    """``(*keys, archive_n, feed_n)`` for every key present in both inputs.
+
+    Each side is counted per key with a partial-then-final aggregate before
+    the join, so the join sees one row per key and side: a key holding a
+    large share of all rows costs one row, never a pair per incident, and
+    the join reuses the aggregates' hash partitioning on the key.
+    """
+    def per_key(incidents: DataFrame, name: str) -> DataFrame:
+        return incidents.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return per_key(archived, "archive_n").join(per_key(current, "feed_n"), keys)
+
+
 def repeat_addresses(archived: DataFrame, current: DataFrame) -> DataFrame:
     """``(address, archive_n, feed_n)`` for every non-blank address with
-    incidents both in ``archived`` and in ``current``.
+    incidents both in ``archived`` and in ``current``; addresses match
+    exactly."""
+    def named(incidents: DataFrame) -> DataFrame:
+        return incidents.where(F.trim("address") != "")
+    return counts_on_both_sides(named(archived), named(current), ["address"])
+
+
+OVERLAP_KEYS = ["cdatetime", "address", "ucr_ncic_code"]
+
+
+def archive_feed_overlap(archived: DataFrame, current: DataFrame) -> DataFrame:
+    """``(cdatetime, address, ucr_ncic_code, archive_n, feed_n)`` for every
+    time, address and code reported both in ``archived`` and in ``current``:
+    incidents the feed sends again after they reached the archive.
 
-    Addresses match exactly. Each side is counted per address with a
-    partial-then-final aggregate before the join, so the join sees one row
-    per address and side: an address holding a large share of all rows
-    costs one row, never a pair per incident, and the join reuses the
-    aggregates' hash partitioning on the address.
+    The three fields match exactly as written; a row with any of them null
+    matches nothing.
     """
-    def per_address(incidents: DataFrame, name: str) -> DataFrame:
-        return (incidents.where(F.trim("address") != "")
-                .groupBy("address").agg(F.count(F.lit(1)).alias(name)))
-    return per_address(archived, "archive_n").join(per_address(current, "feed_n"), "address")
+    return counts_on_both_sides(archived, current, OVERLAP_KEYS)

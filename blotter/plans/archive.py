@@ -110,6 +110,14 @@ def repeat_addresses(spark: SparkSession, tables: str) -> DataFrame:
     return reports.repeat_addresses(archive(spark, tables), current)
 
 
+def archive_feed_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Time, address and code triples reported both in the archive and in the
+    current feed (each file's newest delivery, once per line), counted on
+    each side, to find history the feed sends again."""
+    current = feed.newest_incidents(spark, tables, reports.OVERLAP_KEYS)
+    return reports.archive_feed_overlap(archive(spark, tables), current)
+
+
 def location_hotspots(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
     """k-means hotspots of archive and feed coordinates."""
     old = archive(spark, tables).select(decimal_number("latitude").alias("latitude"),

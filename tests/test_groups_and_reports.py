@@ -231,3 +231,21 @@ def test_repeat_addresses_counts_each_side_and_skips_blank(spark):
     rows = {r.address: (r.archive_n, r.feed_n)
             for r in reports.repeat_addresses(old, new).collect()}
     assert rows == {"1 A ST": (5, 3), "3 C ST": (1, 2)}
+
+
+def test_archive_feed_overlap_needs_all_three_fields(spark):
+    # Made-up incidents: a repeated triple, near misses on each field and null fields.
+    schema = "cdatetime string, address string, ucr_ncic_code string"
+    old = spark.createDataFrame(
+        [("1/1/06 0:00", "1 A ST", "1101")] * 3
+        + [("1/1/06 0:01", "1 A ST", "1101"), ("1/1/06 0:00", "2 B ST", "1101"),
+           ("1/1/06 0:00", "1 A ST", "1102"), (None, "3 C ST", "2201"),
+           ("1/2/06 5:00", "3 C ST", "2201")], schema)
+    new = spark.createDataFrame(
+        [("1/1/06 0:00", "1 A ST", "1101"), ("1/1/06 0:00", "1 A ST", "1101"),
+         ("1/1/06 0:02", "1 A ST", "1101"), ("1/1/06 0:00", "1 A ST", " 1101"),
+         (None, "3 C ST", "2201"), ("1/2/06 5:00", "3 C ST", "2201")], schema)
+    rows = {(r.cdatetime, r.address, r.ucr_ncic_code): (r.archive_n, r.feed_n)
+            for r in reports.archive_feed_overlap(old, new).collect()}
+    assert rows == {("1/1/06 0:00", "1 A ST", "1101"): (3, 2),
+                    ("1/2/06 5:00", "3 C ST", "2201"): (1, 1)}
