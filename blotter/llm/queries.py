@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import contamination, licences, packing, token_files, web_archive
+from blotter.llm import (contamination, licences, main_text, packing, repeated_text, token_files, toxicity,
+                         web_archive)
 from blotter.sources.tables import read_table
 
 
@@ -47,3 +48,26 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page as its record in the written web archives tells it."""
     records = web_archive.read_archives(web_archive.write_archives(read_table(spark, tables, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The article text of every page and its length."""
+    found = main_text.extract_main_text(read_table(spark, tables, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labels outside the held-out quarter."""
+    documents = read_table(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(documents, read_table(spark, tables, "labels").where(~held_out))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"), "worst_sentence", "worst_score")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document are repeated passages, and a digest of the words that stay."""
+    done = repeated_text.remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
+    kept = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return done.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))

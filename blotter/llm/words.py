@@ -58,10 +58,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             at = to
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Words:
     """Find the words of every text."""
     data, offsets = text_bytes(texts)
-    inside = ~SPACE[data]
+    inside = ~separators[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -104,3 +104,14 @@ def window_starts(first: np.ndarray, length: int) -> np.ndarray:
     """Positions at which ``length`` consecutive words of one text start."""
     counts = np.maximum(np.diff(first) - length + 1, 0)
     return np.repeat(first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def sliding(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over ``length`` values from each position on;
+    positions too close to the end cover what is there."""
+    out, covered = values.copy(), 1
+    while covered < length:
+        step = min(covered, length - covered)
+        out[:len(out) - step] = pick(out[:len(out) - step], out[step:])
+        covered += step
+    return out
