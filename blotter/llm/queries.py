@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (contamination, licences, main_text, packing, repeated_text, token_files, toxicity,
-                         web_archive)
+from blotter.llm import (contamination, licences, main_text, packing, repeated_text, similar_documents, token_files,
+                         toxicity, web_archive)
 from blotter.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """True for the quarter of documents whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document's token ids start in the token files, how many they are, and their checksum."""
     files = token_files.write_token_files(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), 0)
@@ -59,10 +64,9 @@ def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learnt from labels outside the held-out quarter."""
     documents = read_table(spark, tables, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = toxicity.fit(documents, read_table(spark, tables, "labels").where(~held_out))
+    model = toxicity.fit(documents, read_table(spark, tables, "labels").where(~held_out()))
     return toxicity.score_documents(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "score",
+        "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"), "worst_sentence", "worst_score")
 
 
@@ -71,3 +75,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     done = repeated_text.remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
     kept = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     return done.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word shingles."""
+    return similar_documents.similar_documents(read_table(spark, tables, "documents"), shingle=4, percent=85)
