@@ -1,6 +1,6 @@
 """Broadcasting a join side only when its size is proven small.
 
-The check counts at most ``max_rows + 1`` rows of a side (or of a cheaper
+The check counts the rows of a side (or of a cheaper
 relation that bounds it, such as the parsed catalog lines for a lookup built
 from them). Within the bound the side is broadcast, so the large side is
 never shuffled; beyond it the join stays a shuffle join, which adaptive
@@ -20,8 +20,8 @@ WIDE_MAX_BROADCAST_ROWS = 200_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; scans stop early."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,

@@ -90,10 +90,12 @@ def late_reports(incidents: DataFrame) -> DataFrame:
 def beat_district_mismatches(incidents: DataFrame) -> DataFrame:
     """``(district, n, n_mismatched)``: loaded incidents per district and how
     many carry a beat whose leading digit names another district (a beat is
-    the district digit and a letter, such as ``3B``)."""
+    the district digit and a letter, such as ``3B``). Header lines, empty
+    districts and rows shifted by a comma have no such pair and do not count."""
     leading = F.substring("beat", 1, 1)
-    mismatched = (F.length("beat") > 0) & (leading != F.col("district"))
-    return incidents.groupBy("district").agg(
+    mismatched = leading != F.col("district")
+    paired = F.col("district").rlike("^[0-9]$") & F.col("beat").rlike("^[0-9][A-Za-z]$")
+    return incidents.where(paired).groupBy("district").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(mismatched).alias("n_mismatched"))
 
 

@@ -25,8 +25,8 @@ from blotter.sources.tables import read_table
 
 # Text forms of the two reports, parsed back after writing. A district is a
 # comma-split field and holds no comma; a category may.
-LIST_LINE = r"^\((.*?),(.*)\)$"
-COUNT_LINE = r"^\[(.*?),(.*),(\d+)\]$"
+LIST_LINE = r"(?s)^\((.*?),(.*)\)$"
+COUNT_LINE = r"(?s)^\[(.*?),(.*),(\d+)\]$"
 
 
 def batched_counts(code_lines: DataFrame, incident_lines: DataFrame,
@@ -70,15 +70,24 @@ def _fail_if_exists(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output folder already exists: {path}")
 
 
+def _set_aside(code_lines: DataFrame, incident_lines: DataFrame, root: str) -> None:
+    """Write malformed catalog and incident lines, with the reason, beside a report."""
+    write_table(catalog_source.validate_code_lines(code_lines)
+                .where(F.col("reason") == "few_fields"), f"{root}-rejected/codes")
+    write_table(feed_source.validate_incident_lines(incident_lines), f"{root}-rejected/incidents")
+
+
 def batch_category_lists_to(spark: SparkSession, code_lines: DataFrame,
                             incident_lines: DataFrame, root: str) -> DataFrame:
-    _fail_if_exists(spark, root)
+    _fail_if_exists(spark, root, f"{root}-rejected")
+    _set_aside(code_lines, incident_lines, root)
     return write_batch_lists(spark, batched_counts(code_lines, incident_lines), root)
 
 
 def batch_category_counts_to(spark: SparkSession, code_lines: DataFrame,
                              incident_lines: DataFrame, root: str) -> DataFrame:
-    _fail_if_exists(spark, root)
+    _fail_if_exists(spark, root, f"{root}-rejected")
+    _set_aside(code_lines, incident_lines, root)
     return write_batch_counts(spark, batched_counts(code_lines, incident_lines), root)
 
 

@@ -12,5 +12,7 @@ incidents AS (
     WHERE len(f) >= 9
 )
 SELECT district, count(*) AS n,
-       count(*) FILTER (WHERE length(beat) > 0 AND substr(beat, 1, 1) <> district) AS n_mismatched
-FROM incidents GROUP BY district
+       count(*) FILTER (WHERE substr(beat, 1, 1) <> district) AS n_mismatched
+FROM incidents
+WHERE regexp_full_match(district, '[0-9]') AND regexp_full_match(beat, '[0-9][A-Za-z]')
+GROUP BY district

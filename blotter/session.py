@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     When the setting is missing on a local master, a new temporary folder is
-    made and set as the checkpoint folder; on a cluster the setting is required.
+    made once for the session; on a cluster the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
@@ -31,10 +31,9 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="blotter-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -1,8 +1,7 @@
 """Per-delivery category reports and running totals as deliveries land.
 
-The per-delivery reports keep nothing between deliveries: each micro-batch
-is loaded, matched to the cached catalog lookup and counted per delivery,
-district and category. Each delivery's report lines go to their own folder
+Each micro-batch is loaded, matched to the cached catalog lookup and counted
+per delivery, district and category; a delivery's report adds up its shares. Each delivery's report lines go to their own folder
 ``<reports>/file_name=<file>/landed_at_us=<micros>``, written with dynamic
 partition overwrite, so a replayed micro-batch rewrites exactly the folders
 of its own deliveries and nothing else.
@@ -22,11 +21,13 @@ from blotter.operators import matching, reports
 from blotter.operators.broadcast import broadcast_bounded
 from blotter.plans.batch_reports import COUNT_LINE, LIST_LINE
 from blotter.sources.catalog import load_codes
-from blotter.sources.feed import load_incidents
+from blotter.sources.feed import load_incidents, validate_incident_lines
 from blotter.streaming.source import feed_stream, run_until_caught_up
 
 DELIVERY = ["file_name", "landed_at"]
 DELIVERY_FOLDERS = ["file_name", "landed_at_us"]
+SHARES = ("file_name STRING, landed_at TIMESTAMP, district STRING, category STRING, n BIGINT, "
+          "epoch BIGINT")
 
 
 def delivery_counts(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -42,6 +43,23 @@ def _write_by_delivery(lines: DataFrame, out: str) -> None:
      .partitionBy(*DELIVERY_FOLDERS).text(out))
 
 
+def report_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, lookup: DataFrame, out: str,
+                 render: Callable[[DataFrame], DataFrame]) -> None:
+    """Add one micro-batch's share to the reports of its deliveries.
+
+    A delivery in several files may arrive in several micro-batches. Each keeps
+    its counts and its malformed lines in a folder of its own, which a replay
+    overwrites, and the report is written from all shares so far."""
+    delivery_counts(batch, lookup).write.mode("overwrite").parquet(f"{out}/shares/epoch={epoch_id}")
+    (validate_incident_lines(batch).write.mode("overwrite")
+     .parquet(f"{out}/quarantine/epoch={epoch_id}"))
+    shares = spark.read.schema(SHARES).parquet(f"{out}/shares")
+    arrived = shares.where(F.col("epoch") == epoch_id).select(*DELIVERY).distinct()
+    counts = (shares.join(arrived, DELIVERY, "left_semi")
+              .groupBy(*DELIVERY, "district", "category").agg(F.sum("n").alias("n")))
+    _write_by_delivery(render(counts), f"{out}/reports")
+
+
 def _stream_reports(spark: SparkSession, code_lines: DataFrame, landing: str, out: str,
                     render: Callable[[DataFrame], DataFrame],
                     max_files_per_trigger: int | None) -> None:
@@ -51,7 +69,7 @@ def _stream_reports(spark: SparkSession, code_lines: DataFrame, landing: str, ou
         lookup = broadcast_bounded(lookup, bound_by=codes.select("code"))
 
         def report(batch: DataFrame, epoch_id: int) -> None:
-            _write_by_delivery(render(delivery_counts(batch, lookup)), f"{out}/reports")
+            report_batch(spark, batch, epoch_id, lookup, out, render)
 
         query = (feed_stream(spark, landing, max_files_per_trigger).writeStream
                  .foreachBatch(report)
@@ -64,7 +82,10 @@ def _stream_reports(spark: SparkSession, code_lines: DataFrame, landing: str, ou
 
 def _read_reports(spark: SparkSession, out: str) -> DataFrame:
     back = spark.read.text(f"{out}/reports")
-    return back.withColumn("landed_at", F.timestamp_micros(F.col("landed_at_us").cast("bigint")))
+    if "landed_at_us" not in back.columns:  # no delivery had a match, so there is no folder yet
+        back = back.withColumns({"file_name": F.lit(""), "landed_at_us": F.lit(0)}).limit(0)
+    return (back.withColumn("file_name", F.col("file_name").cast("string"))
+            .withColumn("landed_at", F.timestamp_micros(F.col("landed_at_us").cast("bigint"))))
 
 
 def stream_delivery_lists(spark: SparkSession, code_lines: DataFrame, landing: str,
@@ -134,5 +155,6 @@ def stream_running_totals(spark: SparkSession, code_lines: DataFrame, landing: s
 
 def run_running_totals(spark: SparkSession, code_lines: DataFrame, landing: str,
                        out: str) -> DataFrame:
-    stream_running_totals(spark, code_lines, landing, out)
+    """Process the landed files one by one, so that totals are published after each."""
+    stream_running_totals(spark, code_lines, landing, out, max_files_per_trigger=1)
     return spark.read.parquet(f"{out}/totals")

@@ -1,13 +1,10 @@
 """Loading deliveries into an incident table, replacing earlier deliveries.
 
-Every micro-batch keeps, per file, its newest delivery and drops it when the
-table already holds a newer one, so the final table does not depend on the
-order in which deliveries are processed. The incident table, the quarantine
-table and the table of current deliveries are partitioned by ``file_name``
-and written with dynamic partition overwrite: a newer delivery replaces
-exactly its file's partition, and a replayed micro-batch rewrites the same
-partitions with the same rows. The checkpoint records which files were
-processed, so a restart loads no delivery twice.
+Every micro-batch writes what it loaded, what it set aside and which deliveries
+it saw into folders of its own, which a replay overwrites. The tables are read
+through the newest delivery of each file. So a delivery may come in several
+files and micro-batches, and neither the order of deliveries nor restarts
+change the result. The checkpoint records which files were processed.
 """
 
 from __future__ import annotations
@@ -22,73 +19,54 @@ from blotter.sources.feed import (
     load_incidents,
     validate_incident_lines,
 )
-from blotter.session import shared_root
-from blotter.sources.sinks import path_exists
 from blotter.streaming.source import feed_stream, run_until_caught_up
 
-
-# Schemas of the written tables, so that a table whose deliveries so far had
-# no loadable line (no data file yet) still reads as an empty table.
+# Schemas of the written tables, so that a table without any row yet (no data
+# file) still reads as an empty table.
 INCIDENT_TABLE = ", ".join(
-    ["line_no BIGINT", "landed_at TIMESTAMP"]
-    + [f"{name} STRING" for name in INCIDENT_FIELDS] + ["file_name STRING"])
-CURRENT_TABLE = "landed_at TIMESTAMP, file_name STRING"
-
+    ["file_name STRING", "line_no BIGINT", "landed_at TIMESTAMP"]
+    + [f"{name} STRING" for name in INCIDENT_FIELDS])
+QUARANTINE_TABLE = "file_name STRING, line_no BIGINT, landed_at TIMESTAMP, reason STRING"
+DELIVERIES_TABLE = "file_name STRING, landed_at TIMESTAMP"
 
-def _overwrite_files(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(path))
 
-
-def newer_deliveries(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Rows of each file's newest delivery in ``batch`` that is at least as new
-    as the delivery the table holds; one row per file and line number."""
+def ingest_batch(batch: DataFrame, epoch_id: int, out: str) -> None:
+    """Add one micro-batch of deliveries to the tables under ``out``."""
     rows = latest_deliveries(batch)
-    if current is None:
-        return rows
-    held = broadcast_bounded(current.select("file_name",
-                                            F.col("landed_at").alias("held_at")))
-    joined = rows.join(held, "file_name", "left")
-    return (joined.where(F.col("held_at").isNull() | (F.col("landed_at") >= F.col("held_at")))
-            .drop("held_at"))
-
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
-    """Upsert one micro-batch of deliveries into the tables under ``out``."""
-    current_path = f"{out}/current"
-    current = spark.read.parquet(current_path) if path_exists(spark, current_path) else None
-    # Checkpointed so that no later write re-reads the tables it replaces.
-    rows = newer_deliveries(batch, current).checkpoint(eager=True)
-    _overwrite_files(load_incidents(rows), f"{out}/incidents")
-    _overwrite_files(validate_incident_lines(rows), f"{out}/quarantine")
-    _overwrite_files(rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")),
-                     current_path)
+    tables = {"incidents": load_incidents(rows), "quarantine": validate_incident_lines(rows),
+              "deliveries": rows.select("file_name", "landed_at").distinct()}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}/epoch={epoch_id}")
 
 
 def stream_ingest(spark: SparkSession, landing: str, out: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Ingest every delivery landed under ``landing`` into ``out``."""
-    shared_root(spark)
     query = (feed_stream(spark, landing, max_files_per_trigger).writeStream
-             .foreachBatch(lambda batch, epoch_id: ingest_batch(spark, batch, out))
+             .foreachBatch(lambda batch, epoch_id: ingest_batch(batch, epoch_id, out))
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
 
 
+def _read_current(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """Rows of each file's newest delivery, each line once."""
+    newest = (spark.read.schema(DELIVERIES_TABLE).parquet(f"{out}/deliveries")
+              .groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
+    table = spark.read.schema(schema).parquet(f"{out}/{name}").drop("epoch")
+    return (table.join(broadcast_bounded(newest), ["file_name", "landed_at"], "left_semi")
+            .dropDuplicates(["file_name", "line_no"]))
+
+
 def read_incident_table(spark: SparkSession, out: str) -> DataFrame:
-    """The ingested incidents: rows of each file's current delivery only.
-
-    Reading through the table of current deliveries (one row per file) also
-    hides the rows of a replaced delivery when its replacement had no
-    loadable line, so that file's partition received nothing to overwrite it.
-    """
-    table = spark.read.schema(INCIDENT_TABLE).parquet(f"{out}/incidents")
-    current = broadcast_bounded(spark.read.schema(CURRENT_TABLE).parquet(f"{out}/current"))
-    kept = table.join(current, ["file_name", "landed_at"], "left_semi")
-    return kept.select("file_name", "line_no", "landed_at", "cdatetime", "address",
-                       "district", "beat", "grid", "crimedescr", "ucr_ncic_code",
-                       "latitude", "longitude")
+    """The ingested incidents of every file's newest delivery."""
+    return _read_current(spark, out, "incidents", INCIDENT_TABLE).select(
+        "file_name", "line_no", "landed_at", *INCIDENT_FIELDS)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The malformed lines of every file's newest delivery, with the reason."""
+    return _read_current(spark, out, "quarantine", QUARANTINE_TABLE)
 
 
 def run_ingest(spark: SparkSession, landing: str, out: str) -> DataFrame:

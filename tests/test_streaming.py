@@ -123,3 +123,41 @@ def test_ingest_replacement_without_loadable_lines_hides_older_rows(spark, scrat
     assert ingest.run_ingest(spark, landing, out).count() == 0
     reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["empty", "few_fields"]
+
+
+def land_in_parts(spark, landing, file_name, landed_at, lines):
+    """Write one delivery as one file for each line."""
+    rows = [(file_name, i + 1, x, landed_at) for i, x in enumerate(lines)]
+    (spark.createDataFrame(rows, "file_name string, line_no bigint, line string, landed_at timestamp")
+     .repartitionByRange(len(rows), "line_no").write.parquet(landing))
+
+
+def test_delivery_in_several_files_loses_nothing(spark, scratch):
+    landing, lines = f"{scratch}/landing", [incident("7/1/26", c) for c in ("1101", "2201", "1101")]
+    land_in_parts(spark, landing, FILE_A, DAY, [*lines, "7/1/26 2:00,cut"])
+    out = f"{scratch}/counts"
+    deliveries.stream_delivery_counts(spark, codes(spark), landing, out, max_files_per_trigger=1)
+    counts = deliveries.run_delivery_counts(spark, codes(spark), landing, out).collect()
+    assert sorted((r.category, r.n) for r in counts) == [("Burglary", 1), ("Theft", 2), ("Trespass", 1)]
+    assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["few_fields"]
+    out = f"{scratch}/table"
+    ingest.stream_ingest(spark, landing, out, max_files_per_trigger=1)
+    assert sorted(r.line_no for r in ingest.read_incident_table(spark, out).collect()) == [1, 2, 3]
+    assert [r.line_no for r in ingest.read_quarantine(spark, out).collect()] == [4]
+
+
+def test_clean_delivery_clears_the_quarantine_of_a_cut_one(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, 0, FILE_A, DAY, ["7/1/26 2:00,cut"])
+    ingest.run_ingest(spark, landing, out)
+    assert ingest.read_quarantine(spark, out).count() == 1
+    land(spark, landing, 1, FILE_A, DAY + dt.timedelta(days=1), [incident("7/1/26", "1101")])
+    assert ingest.run_ingest(spark, landing, out).count() == 1
+    assert ingest.read_quarantine(spark, out).count() == 0
+
+
+def test_landing_without_a_match_gives_no_rows(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, 0, FILE_A, DAY, [incident("7/1/26", "9999")])
+    assert deliveries.run_delivery_counts(spark, codes(spark), landing, f"{scratch}/c").count() == 0
+    assert deliveries.run_delivery_lists(spark, codes(spark), landing, f"{scratch}/l").count() == 0
