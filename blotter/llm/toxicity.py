@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.words import Words, slices, split_words, word_hashes
+from blotter.session import new_folder
 
 #: Labelled documents that training reads at most; they are chosen by a hash of their id.
 MAX_TRAINING_DOCS = 8_000
@@ -83,33 +84,66 @@ def document_scores(scores: np.ndarray, text: np.ndarray, count: int) -> np.ndar
     return 1 - np.exp(np.bincount(text, np.log1p(-np.minimum(scores, 1 - 1e-12)), count))
 
 
-def train(texts: pa.Array, toxic: np.ndarray) -> Model:
-    """Fit sentence scores to document labels by gradient descent; weights of words that do not help stay 0."""
-    found = sentences(texts)
-    # Each word once for each text, ordered by word.
-    order = np.lexsort((found.text[found.sentence], found.words))
-    pairs = found.words[order], found.text[found.sentence[order]]
-    once = np.ones(len(order), bool)
-    once[1:] = (pairs[0][1:] != pairs[0][:-1]) | (pairs[1][1:] != pairs[1][:-1])
-    pairs = pairs[0][once], pairs[1][once]
-    words, first, docs = np.unique(pairs[0], return_index=True, return_counts=True)
-    if not len(words) or not 0 < toxic.sum() < len(toxic):
-        return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    share, in_toxic = toxic.mean(), np.add.reduceat(toxic[pairs[1]], first)
-    telling = in_toxic - docs * share > MIN_DEVIATIONS * np.sqrt(docs * share * (1 - share))
-    words = words[telling & (docs >= MIN_DOCS_OF_WORD)]
-    if not len(words):
-        return Model(words, np.zeros(0), -30.0)
-    at = np.minimum(np.searchsorted(words, found.words), len(words) - 1)
-    known = words[at] == found.words
-    word, sentence = at[known], found.sentence[known]
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents, and toxic ones, each word of a batch occurs."""
+    for batch in slices(batches, "text"):
+        found = sentences(batch["text"])
+        text = found.text[found.sentence]
+        order = np.lexsort((text, found.words))
+        word, text = found.words[order], text[order]
+        once = np.ones(len(order), bool)
+        once[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
+        words, first, docs = np.unique(word[once], return_index=True, return_counts=True)
+        toxic = np.add.reduceat(batch["toxic"].to_numpy()[text[once]], first) if len(first) else first
+        yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "docs": docs, "in_toxic": toxic.astype(np.int64)})
+
+
+def _telling_words(rows: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that are in more toxic documents than chance gives."""
+    total, toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
+    if not total or not 0 < toxic < total:
+        return np.zeros(0, np.uint64)
+    share = toxic / total
+    counts = (rows.mapInArrow(_word_counts, "word long, docs long, in_toxic long")
+              .groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("in_toxic").alias("in_toxic")))
+    chance = MIN_DEVIATIONS * F.sqrt(F.col("docs") * share * (1 - share))
+    telling = counts.where((F.col("docs") >= MIN_DOCS_OF_WORD) & (F.col("in_toxic") - F.col("docs") * share > chance))
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def _occurrences(rows: DataFrame, words: np.ndarray) -> DataFrame:
+    """For each document its label, its number of sentences, and which of ``words`` are in which sentence."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = sentences(batch["text"])
+            at = np.minimum(np.searchsorted(words, found.words), len(words) - 1)
+            known = words[at] == found.words
+            word, sentence = at[known], found.sentence[known]
+            order = np.argsort(sentence, kind="stable")
+            word, sentence = word[order], sentence[order]
+            first = np.searchsorted(found.text, np.arange(len(batch) + 1))
+            edges = pa.array(np.searchsorted(sentence, first), pa.int32())
+            sentence = sentence - first[found.text[sentence]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["toxic"], pa.array(np.diff(first)), pa.ListArray.from_arrays(edges, pa.array(word, pa.int32())),
+                 pa.ListArray.from_arrays(edges, pa.array(sentence, pa.int32()))],
+                ["toxic", "sentences", "word", "sentence"])
+
+    return rows.mapInArrow(find, "toxic int, sentences long, word array<int>, sentence array<int>")
+
+
+def train(words: np.ndarray, toxic: np.ndarray, text: np.ndarray, word: np.ndarray, sentence: np.ndarray) -> Model:
+    """Fit sentence scores to document labels by gradient descent; weights of words that do not help stay 0.
+
+    ``text`` has the document of every sentence; ``words[word[i]]`` is in ``sentence[i]``."""
     weights, bias = np.zeros(len(words)), -5.0
     mean, square = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, ROUNDS + 1):
-        score = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weights[word], len(found.text)) + bias, -30, 30)))
-        whole = np.clip(document_scores(score, found.text, len(toxic)), 1e-6, 1 - 1e-6)
+        score = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weights[word], len(text)) + bias, -30, 30)))
+        whole = np.clip(document_scores(score, text, len(toxic)), 1e-6, 1 - 1e-6)
         # d loss / d sentence logit = score for clean documents, score * (1 - 1 / whole) for toxic ones.
-        slope = score * (1 - toxic / whole)[found.text] / len(toxic)
+        slope = score * (1 - toxic / whole)[text] / len(toxic)
         gradient = np.append(np.bincount(word, slope[sentence], len(words)), slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = 0.3 / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
@@ -121,12 +155,25 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Model:
-    """Train on at most ``max_docs`` labelled documents; rows with a null label are left out."""
+    """Train on at most ``max_docs`` labelled documents; rows with a null label are left out.
+
+    Texts stay on the executors. The driver gets the words that tell toxic
+    documents from others, and where they occur. Without any, nothing is toxic.
+    """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
-    texts = rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string())
-    return train(texts, rows["toxic"].to_numpy().astype(float))
+    folder = new_folder(docs.sparkSession, "toxicity")
+    (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+     .select("text", F.col("toxic").cast("int").alias("toxic")).write.parquet(folder))
+    rows = docs.sparkSession.read.parquet(folder)
+    words = _telling_words(rows)
+    if not len(words):
+        return Model(words, np.zeros(0), -30.0)
+    found = _occurrences(rows, words).toArrow().combine_chunks()
+    counts, lists = found["sentences"].to_numpy(), found["word"].combine_chunks()
+    first = np.repeat(np.cumsum(counts) - counts, lists.value_lengths().to_numpy())
+    return train(words, found["toxic"].to_numpy().astype(float), np.repeat(np.arange(len(counts)), counts),
+                 lists.flatten().to_numpy(), found["sentence"].combine_chunks().flatten().to_numpy() + first)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
