@@ -48,14 +48,21 @@ def category_lists(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return lists.select(*by, text.otherwise(too_long).alias("categories"))
 
 
-def category_items(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``(*by, category, items)``: how often each category occurs in its list."""
-    pairs = F.sort_array(F.collect_list(F.struct("category", "n")))
-    lists = counts.groupBy(*by).agg(pairs.alias("pairs"))
-    item = F.explode("pairs").alias("item")
-    return lists.select(*by, item).select(
-        *by, F.col("item.category").alias("category"),
-        F.col("item.n").cast("bigint").alias("items"))
+def listed_items(lists: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, category, items)``: how often each category occurs in a list's text.
+
+    ``lists`` is ``(*by, categories)`` and ``names`` has the categories of each
+    list. Categories may hold commas, so items are told apart by name, the
+    longest that fits first; reading a list stops at an item without a name.
+    """
+    escaped = F.regexp_replace("category", r"([^\p{L}\p{N} ])", r"\\$1")
+    longest_first = F.array_sort(F.collect_set(escaped), lambda a, b: F.length(b) - F.length(a))
+    known = names.groupBy(*by).agg(F.concat(
+        F.lit(r"\G,("), F.array_join(longest_first, "|"), F.lit(r")(?=,|\z)")).alias("pattern"))
+    text = F.concat(F.lit(","), "categories")
+    items = F.explode(F.regexp_extract_all(text, F.col("pattern"), F.lit(1))).alias("category")
+    return (lists.join(known, list(by)).select(*by, items)
+            .groupBy(*by, "category").agg(F.count(F.lit(1)).alias("items")))
 
 
 def _text(c: Column) -> Column:

@@ -113,7 +113,7 @@ def run_reports(spark: SparkSession, catalog_path: str, feed_path: str, root: st
     ``<root>/rejected_codes`` and ``<root>/rejected_incidents``. Nothing is
     written when any of these folders exists. Returns
     ``(batch, district, category, n, items)``: ``n`` from the written count
-    report and ``items`` the category's occurrences in its list.
+    report and ``items`` the category's occurrences in its written list.
     """
     names = ("batch_counts", "lists", "counts", "rejected_codes", "rejected_incidents")
     _fail_if_exists(spark, *[f"{root}/{name}" for name in names])
@@ -125,9 +125,9 @@ def run_reports(spark: SparkSession, catalog_path: str, feed_path: str, root: st
                 f"{root}/rejected_incidents")
     write_table(batched_counts(code_lines, incident_lines), f"{root}/batch_counts")
     counts = spark.read.parquet(f"{root}/batch_counts")
-    write_batch_lists(spark, counts, f"{root}/lists")
+    lists = write_batch_lists(spark, counts, f"{root}/lists")
     written = write_batch_counts(spark, counts, f"{root}/counts")
-    items = reports.category_items(counts, ["batch", "district"])
+    items = reports.listed_items(lists, written, ["batch", "district"])
     return written.join(items, ["batch", "district", "category"], "full_outer").select(
         "batch", "district", "category", "n", "items")
 

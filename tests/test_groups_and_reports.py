@@ -205,6 +205,15 @@ def test_shuffle_join_path_equals_broadcast_path_with_a_hot_code(spark, scratch)
                 spark.conf.set(k, v)
 
 
+def test_items_are_counted_in_the_text_of_the_list(spark):
+    names = spark.createDataFrame([(1, c) for c in ("A", "A,B", "B", "C (x)", "")], "id int, category string")
+    lists = spark.createDataFrame([(1, ",A,A,A,B,B,C (x),C (x)"), (2, "A")], "id int, categories string")
+    found = {r.category: r.items for r in reports.listed_items(lists, names, ["id"]).collect()}
+    assert found == {"": 1, "A": 2, "A,B": 1, "B": 1, "C (x)": 2}
+    shorter = spark.createDataFrame([(1, ",A,A,A,B,B,C (x)")], lists.schema)
+    assert {r.category: r.items for r in reports.listed_items(shorter, names, ["id"]).collect()}["C (x)"] == 1
+
+
 def test_report_entry_writes_nothing_when_a_folder_exists(spark, scratch):
     import os
 
