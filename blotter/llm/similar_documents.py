@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +63,10 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block of documents: its shingles by bucket; bucket -1 has the documents."""
-        for batch in slices(batches, "text"):
+        # Blocks may hold the same texts, so they are numbered by task and place in it.
+        for block, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId() << 32):
             sets = [s for s in shingle_sets(batch["text"], shingle)]
             ids, sizes = _set_ids(sets), np.array([len(s) for s in sets])
-            block = int(sequence_hashes(ids.view(np.uint64), np.array([0]), np.array([len(ids)])).view(np.int64)[0])
-            if not len(ids):
-                continue
             _, first = np.unique(ids, return_index=True)  # copies within the block count as one
             copied = np.bincount(np.searchsorted(np.sort(ids[first]), ids), minlength=len(first)) > 1
             order = np.argsort(ids[first])

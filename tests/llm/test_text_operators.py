@@ -97,6 +97,12 @@ def test_similar_documents_match_all_pairs(docs, empty):
     assert similar_documents.similar_documents(empty).count() == 0
 
 
+def test_copies_in_partitions_of_their_own_are_all_grouped(spark):
+    rows = spark.range(0, 6, 1, 6).select(F.col("id").alias("doc_id"), F.lit(PASSAGE).alias("text"))
+    found = similar_documents.similar_documents(rows).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, 0) for i in range(6)]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85])
 def test_trie_connects_the_same_sets_as_all_pairs(percent):
     random = np.random.default_rng(percent)
