@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
+from blotter.llm.repeated_text import row_key
 from blotter.llm.set_trie import SetTrie
 from blotter.llm.words import sequence_hashes, slices, split_words, window_starts, word_hashes
 from blotter.session import new_folder
@@ -54,12 +55,24 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
 
     Documents are linked when their shingle sets have a Jaccard similarity of
     ``percent`` or more, and a component is what links connect, named by its
-    smallest id. Texts without words are linked with nothing, not even each
-    other. Equal sets are compared once, however many documents have them.
+    smallest id, or null if none of its documents has one. Texts without words
+    are linked with nothing, not even each other.
+    """
+    named = _components(docs, shingle, percent)
+    smallest = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (named.join(smallest, "component", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"),
+                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``key`` (see ``row_key``), ``doc_id``, number of shingles ``n`` and ``component`` of every row.
+
+    Equal sets are compared once, however many documents have them.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "similar-documents")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block of documents: its shingles by bucket; bucket -1 has the documents."""
@@ -90,7 +103,8 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             entry = entry[order]
             parts = [entry[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-            base = np.stack([batch["doc_id"].fill_null(-2**63).to_numpy(), ids, sizes, known]).astype(np.int64).tobytes()
+            base = np.stack([batch["key"].to_numpy(), batch["doc_id"].fill_null(0).to_numpy(),
+                             batch["doc_id"].is_null().to_numpy(zero_copy_only=False), ids, sizes, known]).astype(np.int64).tobytes()
             yield pa.RecordBatch.from_pydict({
                 "block": [block] * (buckets + 1), "bucket": np.arange(-1, buckets), "data": [base, *parts]})
 
@@ -120,22 +134,22 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
     def total(table: pa.Table) -> pa.Table:
         """For one block: documents with their shingles that occur in others."""
         bucket, data = table["bucket"].to_pylist(), table["data"].to_pylist()
-        base = np.frombuffer(data[bucket.index(-1)], np.int64).reshape(4, -1)
-        known = base[3].copy()
+        key, doc_id, no_id, set_id, n, known = np.frombuffer(data[bucket.index(-1)], np.int64).reshape(6, -1)
+        known = known.copy()
         for b, d in zip(bucket, data):
             if b != -1:
                 place, times = np.frombuffer(d, np.uint16).reshape(2, -1).astype(np.int64)
                 known[place] += times
-        return pa.table({"doc_id": base[0], "set_id": base[1], "n": base[2], "known": known})
+        return pa.table({"key": key, "doc_id": pa.array(doc_id, mask=no_id == 1), "set_id": set_id, "n": n, "known": known})
 
     counts = (blocks.where("bucket >= 0").where(F.octet_length("data") > 0).groupBy("bucket")
               .applyInArrow(elsewhere, "block long, data binary").where(F.octet_length("data") > 0))
     (blocks.where("bucket = -1").union(counts.select("block", F.lit(0).cast("long"), "data")).groupBy("block")
-     .applyInArrow(total, "doc_id long, set_id long, n long, known long").write.parquet(f"{folder}/documents"))
+     .applyInArrow(total, "key long, doc_id long, set_id long, n long, known long").write.parquet(f"{folder}/documents"))
     documents = spark.read.parquet(f"{folder}/documents")
     # Equal sets have one component; of each, one document stands for all.
-    able = (documents.where("n > 0").groupBy("set_id").agg(F.max("known").alias("known"), F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
-            .where(100 * F.col("known") >= percent * F.col("n")).select("set_id", "doc_id"))
+    able = (documents.where("n > 0").groupBy("set_id").agg(F.max("known").alias("known"), F.max("n").alias("n"), F.min("key").alias("key"))
+            .where(100 * F.col("known") >= percent * F.col("n")).select("set_id", "key"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -144,7 +158,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
             yield pa.RecordBatch.from_pydict({"set_id": _set_ids(sets), "wanted": batch["set_id"], "head": head,
                                               "elements": [s.tobytes() for s in sets]})
 
-    (rows.join(able, "doc_id").mapInArrow(sets_of, "set_id long, wanted long, head array<long>, elements binary")
+    (rows.join(able, "key").mapInArrow(sets_of, "set_id long, wanted long, head array<long>, elements binary")
      .where("set_id = wanted").drop("wanted").dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     first = sets.select("set_id", F.explode("head").alias("shingle"))
@@ -166,11 +180,8 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
     links = tasks.repartition("cluster").sortWithinPartitions("cluster").mapInArrow(join, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     # A text without words gets a component of its own.
-    named = documents.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (named.join(smallest, "component", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    return (documents.join(linked, "set_id", "left")
+            .select("key", "doc_id", "n", F.coalesce("component", "set_id").alias("component")))
 
 
 def _small(run):

@@ -103,6 +103,13 @@ def test_copies_in_partitions_of_their_own_are_all_grouped(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(i, 0) for i in range(6)]
 
 
+def test_rows_without_an_id_keep_their_links(spark):
+    near = " ".join([*WORDS[:99], "Other"])
+    rows = [(None, TEXTS[4]), (7, TEXTS[4]), (8, near), (None, LONG), (None, ""), (None, None)]
+    found = similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(None, 7): 1, (7, 7): 1, (8, 7): 1, (None, None): 3}
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85])
 def test_trie_connects_the_same_sets_as_all_pairs(percent):
     random = np.random.default_rng(percent)
