@@ -207,6 +207,12 @@ def _clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], li
 
 
 def without_near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """One document of each component, the one with the smallest id, and all without words."""
-    kept = similar_documents(docs, shingle, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each component, one with the smallest id, and all rows without words."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    kept = (_components(docs, shingle, percent).where("n > 0").groupBy("component").agg(F.min(order).alias("least"))
+            .select(F.col("least.key").alias("row_key")))
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    # Rows equal in id and text have one key, and one of them stays.
+    once = (docs.where(has_words).withColumn("row_key", row_key()).join(kept, "row_key", "left_semi")
+            .dropDuplicates(["row_key"]).select(docs.columns))
+    return once.union(docs.where(~has_words))

@@ -110,6 +110,14 @@ def test_rows_without_an_id_keep_their_links(spark):
     assert Counter((r.doc_id, r.component_id) for r in found) == {(None, 7): 1, (7, 7): 1, (8, 7): 1, (None, None): 3}
 
 
+def test_one_of_several_equal_rows_stays_whole(spark):
+    rows = [(1, TEXTS[4]), (1, TEXTS[4]), (None, LONG), (None, LONG), (None, PASSAGE), (None, ""), (None, ""), (2, None)]
+    kept = similar_documents.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    done = repeated_text.remove_repeats(kept).collect()
+    assert Counter((r.doc_id, r.text, r.n_removed) for r in done) == {
+        (1, TEXTS[4], 0): 1, (None, LONG, 0): 1, (None, PASSAGE, 0): 1, (None, "", 0): 2, (2, None, 0): 1}
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85])
 def test_trie_connects_the_same_sets_as_all_pairs(percent):
     random = np.random.default_rng(percent)
