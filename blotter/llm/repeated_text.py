@@ -6,6 +6,8 @@ anchor, so equal windows share an anchor wherever they are. Consecutive windows
 with one anchor form a stretch. Only stretches whose anchor occurs again are
 kept, equal ones are merged, and the rest is dealt out by anchor to shards,
 each with a compressed FM-index that all stretches of the shard are searched in.
+Where too many different stretches share an anchor for one index, their windows
+are dealt out by a hash of all their words and counted.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ ANCHOR_WORDS = 8
 SHARD_WORDS = 1_000_000
 #: Stretches of an anchor with more of them than this are dealt out by a second hash as well.
 HOT_ANCHOR = 20_000
+#: Shard numbers with more distinct stretches than this do not go into an index. What is
+#: held when such a number begins has less than SHARD_WORDS, so both fit into MAX_SYMBOLS.
+INDEXED_STRETCHES = SHARD_WORDS // MAX_PATTERN
 
 
 def row_key() -> Column:
@@ -116,13 +121,33 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
      .write.option("compression", "zstd").parquet(f"{folder}/stretches"))
     stretches = spark.read.parquet(f"{folder}/stretches")
     distinct = stretches.groupBy("shard", "same").agg(F.first("words").alias("words"), F.count("*").alias("times"))
+    sizes = stretches.groupBy("shard", "same").agg(F.lit(1).alias("one")).groupBy("shard").agg(F.count("*").alias("n"))
+    sizes.where(F.col("n") > INDEXED_STRETCHES).select("shard").write.parquet(f"{folder}/large")
+    large = spark.read.parquet(f"{folder}/large")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _shards(batches):
             yield _search_shard(rows, window)
 
-    runs = (distinct.repartition("shard").sortWithinPartitions("shard")
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words", SLICE_BYTES // 8):
+            words = split_words(batch["words"].cast(pa.string()))
+            starts = window_starts(words.first, window)
+            of = np.searchsorted(words.first, starts, "right") - 1
+            rows = batch.select(["shard", "same", "times"]).take(pa.array(of))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array((starts - words.first[of]).astype(np.int32)),
+                 pa.array(sequence_hashes(word_hashes(words), starts, starts + window).view(np.int64))],
+                ["shard", "same", "times", "first", "window"])
+
+    runs = (distinct.join(large, "shard", "left_anti").repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(search, "shard long, same long, first int, stop int"))
+    if not large.isEmpty():
+        single = (distinct.join(large, "shard", "left_semi")
+                  .mapInArrow(single_windows, "shard long, same long, times long, first int, window long"))
+        repeated = single.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
+        runs = runs.union(single.join(repeated, "window", "left_semi")
+                          .select("shard", "same", "first", (F.col("first") + window).alias("stop")))
     return (stretches.select("key", "start", "shard", "same").join(runs, ["shard", "same"])
             .select("key", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("stop")).alias("stop")))
 

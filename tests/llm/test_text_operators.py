@@ -88,6 +88,15 @@ def test_repeated_passages_match_a_plain_count(docs, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_a_common_phrase_in_very_many_different_texts_is_no_repeat(spark):
+    phrase = " ".join(WORDS[:34])
+    ids = spark.range(70_000).withColumnRenamed("id", "doc_id")
+    docs = ids.select("doc_id", F.concat_ws(" ", F.concat(F.lit("a"), F.greatest("doc_id", F.lit(1))), F.lit(phrase),
+                                            F.concat(F.lit("b"), "doc_id")).alias("text"))
+    removed = repeated_text.remove_repeats(docs).where("n_removed > 0").collect()
+    assert {(r.doc_id, r.n_removed, r.text) for r in removed} == {(0, 35, "b0"), (1, 35, "b1")}
+
+
 def test_similar_documents_match_all_pairs(docs, empty):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents.similar_documents(docs).collect()}
     assert {(d, c) for d, _, c in found} == {(i, {5: 4, 6: 4}.get(i, i)) for i in range(len(TEXTS))}
