@@ -45,7 +45,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
-    """The licences whose wording a document contains, as a whole or on a line."""
+    """The licences whose wording a document contains, anywhere in it."""
     return licences.find_licences(read_table(spark, tables, "documents"))
 
 

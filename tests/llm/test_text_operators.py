@@ -176,6 +176,33 @@ def test_licence_notices_are_found_on_their_line(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_are_found_across_lines_and_inside_longer_ones(spark):
+    known = licences.known_wordings(spark).collect()
+    longest = {r.licence: r.wording for r in sorted(known, key=lambda r: len(r.wording))}
+    header = "# " + longest["MIT"].replace(", ", ",\n# ")
+    code = "\n".join(f"{w} = {w}" for w in WORDS)
+    rows = [(1, f"{code}\n{header}\n{code}"), (2, f"{PASSAGE}\n{PASSAGE} released under the MIT License. {PASSAGE}"),
+            (3, f"{code}\n{longest['GPL-3.0']}"), (4, code), (1, f"{code}\n{header}\n{code}")]
+    found = {(r.doc_id, r.licence): (r.dice, r.line) for r in
+             licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(longest["GPL-3.0"].split()) > 5000
+    assert found == {(1, "MIT"): (1.0, 401), (2, "MIT"): (1.0, 2), (3, "GPL-3.0"): (1.0, 401)}
+
+
+def test_runs_count_repeated_pairs_like_a_plain_search(spark):
+    random = np.random.default_rng(3)
+    text, wording = [" ".join(random.choice(["a", "b", "c"], n)) for n in (200, 21)]
+
+    def pairs(ws):
+        return Counter(zip(ws, ws[1:]))
+
+    own, known = text.split(), wording.split()
+    best = max((pairs(own[i:i + 21]) & pairs(known)).total() / 20 for i in range(180))
+    found = licences.find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                   spark.createDataFrame([("L", wording)], "licence string, wording string"), 0.5).collect()
+    assert [(r.licence, r.dice) for r in found] == [("L", best)]
+
+
 def test_archives_give_pages_back(spark):
     rows = [(1, "http://a/", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "http://b/ c", None), (4, "x", "é\r\n\r\n" * 90_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
