@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (contamination, licences, main_text, packing, repeated_text, similar_documents, token_files,
-                         toxicity, web_archive)
+from blotter.llm import (contamination, lexical_search, licences, main_text, near_copies, packing, repeated_text, similar_documents,
+                         token_files, toxicity, web_archive, whitening)
 from blotter.sources.tables import read_table
 
 
@@ -80,3 +80,25 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Components of documents that share at least 85 % of their four-word shingles."""
     return similar_documents.similar_documents(read_table(spark, tables, "documents"), shingle=4, percent=85)
+
+
+def deduplicated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs, and the one of each group to keep."""
+    return near_copies.near_copies(read_table(spark, tables, "documents"), shingle=2, percent=80)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding in its first 16 whitened components, one row for each."""
+    embeddings = read_table(spark, tables, "embeddings")
+    model = whitening.fit(embeddings)
+    n, explained, error = (model.n, model.explained.tolist(), model.identity_error) if model else (0, [], 0.0)
+    return (whitening.whiten(embeddings, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(F.lit(explained).cast("array<double>"), "at").alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
