@@ -6,6 +6,10 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+#: Files that one task reads, about.
+FILES_PER_TASK = 2
 
 
 def write_new(folder: str, name: str, content: list[bytes]) -> str:
@@ -27,3 +31,10 @@ def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     store, path = fs.FileSystem.from_uri(location)
     return store.open_input_file(path)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """A short list of large files, dealt out so that no task gets more than a few.
+
+    Without a fixed number of tasks Spark would merge so small a table into one."""
+    return files.repartition(max(1, -(-files.count() // FILES_PER_TASK)))

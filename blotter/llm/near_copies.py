@@ -22,7 +22,7 @@ from blotter.llm.components import connected_components
 from blotter.llm.hyperminhash import bands, signatures, similarity
 from blotter.llm.repeated_text import row_key
 from blotter.llm.similar_documents import shingle_sets
-from blotter.llm.words import sequence_hashes, slices
+from blotter.llm.words import runs, sequence_hashes, slices
 from blotter.operators.broadcast import broadcast_bounded
 from blotter.session import new_folder
 
@@ -146,28 +146,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     grouped = left.unionByName(right).select(F.xxhash64("cluster", "i", "j").alias("block"), "other", *columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in runs(batches, "block"):
             pairs = np.array(_connecting_pairs(block, percent), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return (grouped.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each block, from rows sorted by block."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        block = batch["block"].to_numpy()
-        edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
-        for start, stop in zip(edges, edges[1:]):
-            if held and held[-1]["block"][0].as_py() != block[start]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _connecting_pairs(block: pa.Table, percent: int) -> list[tuple[int, int]]:
     """Similar pairs of a compared set and another, as many as connect what they can."""
     block = block.combine_chunks()

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from blotter.llm.components import connected_components
 from blotter.llm.repeated_text import row_key
 from blotter.llm.set_trie import SetTrie
-from blotter.llm.words import sequence_hashes, slices, split_words, window_starts, word_hashes
+from blotter.llm.words import runs, sequence_hashes, slices, split_words, window_starts, word_hashes
 from blotter.session import new_folder
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-#: Larger clusters are split into parts, and each pair of parts is joined on its own.
+#: Clusters of more sets or bytes are split into parts, and each pair of parts is joined on its own.
 CLUSTER_SETS = 3_000
+CLUSTER_BYTES = 16 << 20
 IN_SEVERAL = 0xFFFF
 
 
@@ -128,7 +129,7 @@ def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         pairs, times = np.unique(block[order][counted] << 16 | place[counted], return_counts=True)
         of = pairs >> 16
         edges = np.searchsorted(of, np.arange(len(entries) + 1))
-        data = [np.stack([pairs[a:b] & IN_SEVERAL, times[a:b]]).astype(np.uint16).tobytes() for a, b in zip(edges, edges[1:])]
+        data = [np.stack([pairs[a:b] & IN_SEVERAL, times[a:b]]).astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])]
         return pa.table({"block": table["block"], "data": pa.array(data, pa.binary())})
 
     def total(table: pa.Table) -> pa.Table:
@@ -138,7 +139,7 @@ def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         known = known.copy()
         for b, d in zip(bucket, data):
             if b != -1:
-                place, times = np.frombuffer(d, np.uint16).reshape(2, -1).astype(np.int64)
+                place, times = np.frombuffer(d, np.uint32).reshape(2, -1).astype(np.int64)
                 known[place] += times
         return pa.table({"key": key, "doc_id": pa.array(doc_id, mask=no_id == 1), "set_id": set_id, "n": n, "known": known})
 
@@ -164,16 +165,19 @@ def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     first = sets.select("set_id", F.explode("head").alias("shingle"))
     least = first.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     clusters = connected_components(first.join(least, "shingle").select(F.col("set_id").alias("a"), F.col("least").alias("b")))
-    parts = (clusters.groupBy("component").agg(F.ceil(F.count("*") / CLUSTER_SETS).cast("int").alias("parts")))
+    clusters = clusters.withColumnRenamed("node", "set_id")
+    parts = (sets.select("set_id", F.octet_length("elements").alias("bytes")).join(clusters, "set_id").groupBy("component")
+             .agg(F.ceil(F.greatest(F.count("*") / CLUSTER_SETS, F.sum("bytes") / CLUSTER_BYTES)).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least(part, j).alias("i"), F.greatest(part, j).alias("j")))
-    tasks = (sets.select("set_id", "elements").join(clusters.withColumnRenamed("node", "set_id"), "set_id").join(parts, "component")
+    tasks = (sets.select("set_id", "elements").join(clusters, "set_id").join(parts, "component")
              .select("component", F.explode(others).alias("pair"), "set_id", "elements")
              .select(F.xxhash64("component", "pair.i", "pair.j").alias("cluster"), "set_id", "elements"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, elements in _clusters(batches):
-            pairs = SetTrie([np.frombuffer(e, np.uint64) for e in elements]).links(percent)
+        for cluster in runs(batches, "cluster"):
+            ids = cluster["set_id"].to_pylist()
+            pairs = SetTrie([np.frombuffer(e, np.uint64) for e in cluster["elements"].to_pylist()]).links(percent)
             yield pa.RecordBatch.from_pydict({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()),
                                               "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
 
@@ -191,21 +195,6 @@ def _small(run):
     return split
 
 
-def _clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Ids and elements of each cluster, from rows sorted by cluster."""
-    now, ids, elements = None, [], []
-    for batch in batches:
-        for cluster, set_id, element in zip(*(batch[c].to_pylist() for c in ("cluster", "set_id", "elements"))):
-            if cluster != now and ids:
-                yield ids, elements
-                ids, elements = [], []
-            now = cluster
-            ids.append(set_id)
-            elements.append(element)
-    if ids:
-        yield ids, elements
-
-
 def without_near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """One row of each component, one with the smallest id, and all rows without words."""
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.files import open_file, write_new
+from blotter.llm.files import open_file, spread_files, write_new
 from blotter.llm.tokens import encoder
 from blotter.llm.words import slices
 from blotter.session import new_folder
@@ -169,5 +169,4 @@ def read_documents(files: DataFrame) -> DataFrame:
                                   for a, b in zip(offsets[:-1], offsets[1:])]})
                 file.close()
 
-    spread = files.select("location", "start").repartition("location")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread_files(files.select("location", "start")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -15,62 +15,67 @@ import pyarrow as pa
 from blotter.llm.words import SPACE, _BYTE_VALUES, sequence_hashes, text_bytes
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-CACHED_PIECES = 1_500_000
+#: What an encoder remembers at most: pieces, and ids of all pieces together.
+CACHED_PIECES = 1_000_000
+CACHED_IDS = 8_000_000
 
 
 class Encoder:
     """Encodes texts with a tokenizer file, remembering the pieces seen so far.
 
-    Strings of special tokens inside a text are ordinary text.
+    Strings that the tokenizer lists as special tokens get their own ids, also
+    inside a text.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids = np.zeros(1 << 20, np.uint32)
-        self._ends = np.zeros(CACHED_PIECES * 2, np.int64)
-
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        count = len(self._known)
-        if count + len(keys) >= len(self._ends):
-            self._ends = np.concatenate([self._ends, np.zeros(len(keys) + count, np.int64)])
+        self._keys = np.zeros(0, np.uint64)  # sorted
+        self._place = np.zeros(0, np.int32)  # the number of each key's piece
+        self._ends = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        ids, lengths = [self._ids], []
         for at in range(0, len(pieces), 20_000):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(
-                pieces[at:at + 20_000], add_special_tokens=False)]
-            ends = np.cumsum([len(x) for x in found]) + self._ends[count]
-            while ends[-1] > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._ids[self._ends[count]:ends[-1]] = np.fromiter(
-                (i for x in found for i in x), np.uint32, int(ends[-1] - self._ends[count]))
-            self._ends[count + 1:count + 1 + len(found)] = ends
-            self._known.update(zip(keys[at:at + 20_000], range(count, count + len(found))))
-            count += len(found)
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False)]
+            lengths += [len(x) for x in found]
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32, sum(lengths[at:])))
+        order = np.argsort(keys)
+        at = np.searchsorted(self._keys, keys[order])
+        self._place = np.insert(self._place, at, order + len(self._keys))
+        self._keys = np.insert(self._keys, at, keys[order])
+        self._ends = np.concatenate([self._ends, np.cumsum(lengths) + self._ends[-1]])
+        self._ids = np.concatenate(ids)
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key is, and whether it is there."""
+        at = np.searchsorted(self._keys, keys)
+        known = at < len(self._keys)
+        known[known] = self._keys[at[known]] == keys[known]
+        return at, known
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end_id`` after each, and the offset of each text."""
         import pandas as pd
 
-        if len(self._known) > CACHED_PIECES:
+        if len(self._keys) > CACHED_PIECES or len(self._ids) > CACHED_IDS:
             self._forget()
         data, offsets = text_bytes(texts)
         start = _cuts(data, offsets)
         end = np.append(start[1:], len(data))
         codes, keys = pd.factorize(sequence_hashes(_BYTE_VALUES[data], start, end))
-        keys = keys.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self._known]
-        if new:
+        new = np.flatnonzero(~self._find(keys)[1])
+        if len(new):
             seen_at = np.zeros(len(keys), np.int64)
             seen_at[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
             raw = data.tobytes()
-            self._learn([keys[i] for i in new],
-                        [raw[start[j]:end[j]].decode() for j in seen_at[new].tolist()])
-        piece = np.fromiter((self._known[k] for k in keys), np.int64, len(keys))[codes]
+            self._learn(keys[new], [raw[start[j]:end[j]].decode() for j in seen_at[new].tolist()])
+        piece = self._place[self._find(keys)[0]][codes]
         length = self._ends[piece + 1] - self._ends[piece]
         # One more id after each text.
         piece_of = np.searchsorted(start, offsets)

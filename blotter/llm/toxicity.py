@@ -198,3 +198,14 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "doc_id long, score double, worst_sentence string, worst_score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, below: float = TOXIC_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text scores under ``below``, with all columns; rows without an id, too, are judged."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = sentences(batch["text"])
+            yield batch.filter(pa.array(document_scores(model.sentence_scores(found), found.text, len(batch)) < below))
+
+    return docs.mapInArrow(keep, docs.schema)

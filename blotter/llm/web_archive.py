@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.files import open_file, write_new
+from blotter.llm.files import open_file, spread_files, write_new
 from blotter.llm.words import slices
 from blotter.session import new_folder
 
@@ -30,6 +30,10 @@ INDEX = "page_id long, location string, frame int, offset long, length long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A response record, or a revisit record without the payload."""
     name = "response" if refers_to is None else "revisit"
@@ -131,8 +135,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
         for batch in slices(batches, "html"):
             for page_id, url, html, refers_to in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html", "refers_to"))):
                 payload = html.encode()
-                digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                record = warc_record(page_id, url, payload, digest, refers_to)
+                record = warc_record(page_id, url, payload, payload_digest(payload), refers_to)
                 index.append((page_id, len(sizes), filled, len(record)))
                 held.append(record)
                 filled += len(record)
@@ -155,7 +158,11 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """All records of the indexed archives, as their headers describe them."""
+    """All records of the indexed archives.
+
+    Length and digest of a response come from its payload, and reading stops
+    when the header says otherwise. A revisit has no payload of its own; its
+    header describes the one it refers to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,17 +171,18 @@ def read_archives(index: DataFrame) -> DataFrame:
                 for number in range(len(archive.places)):
                     data, at = archive.frame(number), 0
                     while at < len(data):
-                        fields, _, at = parse_record(data, at)
-                        rows.append((_page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"),
-                                     int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                        fields, payload, at = parse_record(data, at)
+                        told = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+                        if fields["WARC-Type"] == "response" and told != (len(payload), payload_digest(payload)):
+                            raise ValueError(f"{location}: the payload of {fields['WARC-Record-ID']} is damaged")
+                        rows.append((_page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), *told,
                                      fields["WARC-Type"], _page(fields.get("WARC-Refers-To"))))
                 archive.close()
                 kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  [c.split()[0] for c in RECORD.split(", ")])
 
-    locations = index.select("location").distinct().repartition("location")
-    return locations.mapInArrow(read, RECORD)
+    return spread_files(index.select("location").distinct()).mapInArrow(read, RECORD)
 
 
 def _page(name: str | None) -> int | None:

@@ -58,6 +58,21 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             at = to
 
 
+def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each run of equal numbers in ``column``, however many batches it spans."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        value = batch[column].to_numpy()
+        first = np.flatnonzero(np.append(len(value) > 0, value[1:] != value[:-1])).tolist()
+        for start, stop in zip(first, [*first[1:], len(value)]):
+            if held and held[-1][column][0].as_py() != value[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def split_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Words:
     """Find the words of every text."""
     data, offsets = text_bytes(texts)

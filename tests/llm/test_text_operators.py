@@ -21,7 +21,8 @@ WORDS = [f"word{i}" for i in range(400)]
 PASSAGE = " ".join(f"shared{i}" for i in range(40))
 LONG = " ".join(np.random.default_rng(5).choice(WORDS, 30_000))
 TEXTS = [None, "", "  \n ", "One.", " ".join(WORDS[:100]), " ".join(WORDS[:100]), " ".join([*WORDS[:99], "Other"]),
-         f"{' '.join(WORDS[100:150])}\n{PASSAGE}\t{' '.join(WORDS[150:160])}", f"{PASSAGE} end  é x", LONG, "la " * 80]
+         f"{' '.join(WORDS[100:150])}\n{PASSAGE}\t{' '.join(WORDS[150:160])}", f"{PASSAGE} end  é x", LONG, "la " * 80,
+         "An end<|endoftext|> and  <|endoftext|>more"]
 SCHEMA = "doc_id long, text string, key string, words string, hash long"
 
 
@@ -237,3 +238,42 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     assert all((found[i].score >= toxicity.TOXIC_SCORE) == (i % 4 == 0) for i in range(200, 400))
     assert found[204].worst_sentence == "you awful person" and found[900].score == found[901].score == 0
     assert toxicity.fit(docs, labels.limit(0)).words.size == 0
+
+
+def test_damaged_payload_stops_reading(spark, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://a.test/", "<p>one</p>")], "page_id long, url string, html string")
+    made = web_archive.warc_record
+    monkeypatch.setattr(web_archive, "ARCHIVE_BYTES", 1)
+    record = made(1, "http://a.test/", b"<p>one</p>", web_archive.payload_digest(b"<p>one</p>"), None)
+    fields, payload, end = web_archive.parse_record(record)
+    assert (payload, end) == (b"<p>one</p>", len(record))
+    index = web_archive.write_archives(pages)
+    location = index.first().location.removeprefix("file:")
+    import zstandard
+    frame = zstandard.ZstdCompressor().compress(record.replace(b"one", b"two"))
+    with open(location, "wb") as out:  # the same record with another payload under its old digest
+        out.write(frame + web_archive.seek_table([(len(frame), len(record))]))
+    with pytest.raises(Exception, match="is damaged"):
+        web_archive.read_archives(index).collect()
+
+
+def test_long_near_copies_are_linked_in_one_partition(spark):
+    words = [f"n{i}" for i in range(300_000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:-9], "other"]))], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        found = similar_documents.similar_documents(docs.repartition(2, "doc_id"))
+        assert {r.component_id for r in found.collect()} == {1}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_without_toxic_judges_rows_without_an_id(spark):
+    # Made-up texts; "zorgh" stands for an insult.
+    rows = [(i, f"You {'zorgh' if i % 3 == 0 else 'friend'} number {i}.", int(i % 3 == 0)) for i in range(300)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(None, "You zorgh."), (None, "Hello friend."), (None, None)],
+                                 "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    kept = toxicity.without_toxic(docs, model).collect()
+    assert len(kept) == 202 and not [r for r in kept if "zorgh" in (r.text or "")]
