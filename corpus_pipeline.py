@@ -19,8 +19,7 @@ from blotter.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    toxic = toxicity.score_documents(docs, model).where(F.col("score") >= toxicity.TOXIC_SCORE).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
