@@ -56,6 +56,11 @@ def match_counts_with(facts: DataFrame, lookup: DataFrame, by: Sequence[str],
     such as one kept cached across several runs."""
     hits = facts.groupBy(*by, F.col(code_col).alias("_code")).agg(
         F.count(F.lit(1)).alias("_hits"))
+    return match_hits(hits, lookup, by)
+
+
+def match_hits(hits: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same from incidents already counted: ``(*by, _code, _hits)``."""
     joined = hits.join(lookup, hits["_code"] == lookup["code"], "inner")
     return joined.groupBy(*by, "category").agg(
         F.sum(F.col("_hits") * F.col("lines")).cast("bigint").alias("n"))

@@ -28,6 +28,11 @@ def parse_code_lines(code_lines: DataFrame, line: str = "line") -> DataFrame:
     return drop_empty_lines(code_lines, line).withColumn("n_fields", field_count(line, TAB))
 
 
+def _numbered(line_no: str | None) -> list[Column]:
+    """The line number, where the source has one; text files have none."""
+    return [F.col(line_no).alias("line_no")] if line_no else []
+
+
 def _field(i: int) -> Column:
     # Split parts are never null; saying so keeps the optimizer from adding a
     # null check that would split the line a second time below the projection.
@@ -39,8 +44,8 @@ def _well_formed() -> Column:
 
 
 def load_codes(code_lines: DataFrame, line: str = "line",
-               line_no: str = "line_no", on_malformed: str = "set_aside") -> DataFrame:
-    """The five-column catalog, one row per well-formed line, with line_no.
+               line_no: str | None = "line_no", on_malformed: str = "set_aside") -> DataFrame:
+    """The five-column catalog, one row per well-formed line, with line_no unless that is None.
 
     Lines are split only after the field-count filter, and fields are read
     with ``get``, so no predicate order can index past a short line. No
@@ -50,20 +55,19 @@ def load_codes(code_lines: DataFrame, line: str = "line",
     parsed = parse_code_lines(code_lines, line)
     if on_malformed == "fail":
         parsed = parsed.where(fail_on(~_well_formed(), F.concat(
-            F.lit("malformed catalog line "), F.col(line_no).cast("string"))))
+            F.lit("malformed catalog line "), F.col(line_no or line).cast("string"))))
     elif on_malformed != "set_aside":
         raise ValueError("on_malformed must be 'set_aside' or 'fail'")
     kept = parsed.where(_well_formed())
-    split = kept.select(F.col(line_no).alias("line_no"),
-                        delimited_fields(line, TAB).alias("fields"))
+    split = kept.select(*_numbered(line_no), delimited_fields(line, TAB).alias("fields"))
     return split.select(
-        "line_no",
+        *_numbered(line_no and "line_no"),
         *[_field(i).alias(name) for i, name in enumerate(CATALOG_FIELDS)],
     )
 
 
 def validate_code_lines(code_lines: DataFrame, line: str = "line",
-                        line_no: str = "line_no") -> DataFrame:
+                        line_no: str | None = "line_no") -> DataFrame:
     """Every non-empty line the loaders or the prefix job must reject.
 
     ``few_fields``: fewer than five fields after trailing tabs are removed.
@@ -76,7 +80,7 @@ def validate_code_lines(code_lines: DataFrame, line: str = "line",
               .when(F.length(code) < 2, F.lit("short_code")))
     return (parsed.withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
-            .select(F.col(line_no).alias("line_no"), F.col(line).alias("line"),
+            .select(*_numbered(line_no), F.col(line).alias("line"),
                     F.col("n_fields").alias("fields"), "reason"))
 
 

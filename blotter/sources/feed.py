@@ -66,6 +66,12 @@ def _field(i: int) -> Column:
     return F.coalesce(F.get("fields", i), F.lit(""))
 
 
+def rejection_reason(line: str = "line") -> Column:
+    """Why a parsed row cannot be loaded; null if it can."""
+    return (F.when(F.length(line) == 0, F.lit("empty"))
+            .when(F.col("n_fields") < len(INCIDENT_FIELDS), F.lit("few_fields")))
+
+
 def validate_incident_lines(incident_lines: DataFrame, line: str = "line") -> DataFrame:
     """Every row that cannot be loaded, with ``fields`` and ``reason``.
 
@@ -73,9 +79,7 @@ def validate_incident_lines(incident_lines: DataFrame, line: str = "line") -> Da
     fields. Together with ``load_incidents`` this covers every input row.
     """
     parsed = parse_incident_lines(incident_lines, line)
-    reason = (F.when(F.length(line) == 0, F.lit("empty"))
-              .when(F.col("n_fields") < len(INCIDENT_FIELDS), F.lit("few_fields")))
-    return (parsed.withColumn("reason", reason)
+    return (parsed.withColumn("reason", rejection_reason(line))
             .where(F.col("reason").isNotNull())
             .select(*DELIVERY_KEYS, F.col(line).alias("line"),
                     F.col("n_fields").alias("fields"), "reason"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from blotter.streaming import deliveries, ingest, windowed
+from blotter.streaming import deliveries, ingest, revisions, windowed
 
 # Made-up catalog lines and feed files for the streaming tests.
 CATALOG = ["1101\t0\tTheft\tShoplifting\tM", "2201\t0\tBurglary\tHome\tF",
@@ -161,3 +161,38 @@ def test_landing_without_a_match_gives_no_rows(spark, scratch):
     land(spark, landing, 0, FILE_A, DAY, [incident("7/1/26", "9999")])
     assert deliveries.run_delivery_counts(spark, codes(spark), landing, f"{scratch}/c").count() == 0
     assert deliveries.run_delivery_lists(spark, codes(spark), landing, f"{scratch}/l").count() == 0
+
+
+def test_revisions_take_back_replaced_deliveries_across_restarts(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    later = DAY + dt.timedelta(days=2)
+
+    def run():
+        log = revisions.run_revisions(spark, codes(spark), landing, out, max_files_per_trigger=1)
+        return sorted((r.landed_at, r.file_name, r.category, r.n_before, r.n_after) for r in log.collect())
+
+    theft = incident("7/1/26", "1101")
+    land(spark, landing, 0, FILE_A, DAY, [theft, theft, "cut short"])
+    land(spark, landing, 1, FILE_A.replace("s1", "s2"), DAY, [theft])
+    first = run()
+    assert first == [(DAY, FILE_A, "Theft", 0, 2), (DAY, FILE_A.replace("s1", "s2"), "Theft", 2, 3)]
+    land(spark, landing, 2, FILE_A, later, [theft, incident("7/1/26", "2201")])
+    land(spark, landing, 3, FILE_A, later - dt.timedelta(days=1), [theft] * 9)  # older than what stands
+    land(spark, landing, 4, FILE_A.replace("s1", "s2"), later, [theft])  # the same again
+    land(spark, landing, 5, FILE_B, later, ["nothing to load"])
+    second = first + [(later, FILE_A, "Burglary", 0, 1), (later, FILE_A, "Theft", 3, 2), (later, FILE_A, "Trespass", 0, 1)]
+    assert run() == second and run() == second
+    report = {(r.feed_day.day, r.category): r.n for r in revisions.read_report(spark, out).collect()}
+    assert report == {(1, "Burglary"): 1, (1, "Theft"): 2, (1, "Trespass"): 1}
+    land(spark, landing, 6, FILE_A, later + dt.timedelta(days=1), ["nothing to load"])
+    assert run()[len(second):] == [(later + dt.timedelta(days=1), FILE_A, c, n, m)
+                                   for c, n, m in (("Burglary", 1, 0), ("Theft", 2, 1), ("Trespass", 1, 0))]
+
+
+def test_one_micro_batch_applies_deliveries_in_landing_order(spark, scratch):
+    landing, later = f"{scratch}/landing", DAY + dt.timedelta(days=1)
+    theft = incident("7/1/26", "1101")
+    land(spark, landing, 0, FILE_A, later, [theft] * 3)
+    land(spark, landing, 1, FILE_A, DAY, [theft])
+    log = revisions.run_revisions(spark, codes(spark), landing, f"{scratch}/out").orderBy("landed_at").collect()
+    assert [(r.landed_at, r.n_before, r.n_after) for r in log] == [(DAY, 0, 1), (later, 1, 3)]
