@@ -21,6 +21,7 @@ from blotter.llm.components import connected_components
 from blotter.llm.repeated_text import row_key
 from blotter.llm.set_trie import SetTrie
 from blotter.llm.words import runs, sequence_hashes, slices, split_words, window_starts, word_hashes
+from blotter.operators.broadcast import broadcast_bounded
 from blotter.session import new_folder
 
 SHINGLE_WORDS = 5
@@ -159,7 +160,8 @@ def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"set_id": _set_ids(sets), "wanted": batch["set_id"], "head": head,
                                               "elements": [s.tobytes() for s in sets]})
 
-    (rows.join(able, "key").mapInArrow(sets_of, "set_id long, wanted long, head array<long>, elements binary")
+    # Where few texts are left to compare, the others are not shuffled.
+    (rows.join(broadcast_bounded(able), "key").mapInArrow(sets_of, "set_id long, wanted long, head array<long>, elements binary")
      .where("set_id = wanted").drop("wanted").dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     first = sets.select("set_id", F.explode("head").alias("shingle"))
