@@ -98,13 +98,14 @@ def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             shared = np.repeat(times > 1, times) | several
             known = np.bincount(of[shared], minlength=len(sets))
             flagged = np.maximum.reduceat(shared, at) if len(at) else shared
-            place = np.where(flagged, IN_SEVERAL, of[at]).astype(np.uint64)
+            place = np.where(flagged, IN_SEVERAL, of[at]).astype(np.uint16)
             bucket = (flat[at] % np.uint64(buckets)).astype(np.int64)
-            entry = (flat[at] >> np.uint64(16) << np.uint64(16)) | place
+            # Half of the hash is enough: shingles taken for equal only leave more documents to compare.
+            half = (flat[at] >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            entry = entry[order]
-            parts = [entry[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+            half, place = half[order], place[order]
+            parts = [half[a:b].tobytes() + place[a:b].tobytes() for a, b in zip(edges, edges[1:])]
             base = np.stack([batch["key"].to_numpy(), batch["doc_id"].fill_null(0).to_numpy(),
                              batch["doc_id"].is_null().to_numpy(zero_copy_only=False), ids, sizes, known]).astype(np.int64).tobytes()
             yield pa.RecordBatch.from_pydict({
@@ -116,16 +117,17 @@ def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     def elsewhere(table: pa.Table) -> pa.Table:
         """For one bucket: how many shingles of each document are in other blocks too."""
-        entries = [np.frombuffer(d, np.uint64) for d in table["data"].to_pylist()]
-        lengths = [len(e) for e in entries]
-        flat = np.concatenate(entries)
+        entries = table["data"].to_pylist()
+        lengths = [len(d) // 6 for d in entries]
+        half = np.concatenate([np.frombuffer(d, np.uint32, n) for d, n in zip(entries, lengths)])
+        places = np.concatenate([np.frombuffer(d, np.uint16, n, 4 * n) for d, n in zip(entries, lengths)])
         block = np.repeat(np.arange(len(entries)), lengths)
-        order = np.argsort(flat >> np.uint64(16), kind="stable")
-        key = flat[order] >> np.uint64(16)
-        same = np.zeros(len(flat), bool)
+        order = np.argsort(half, kind="stable")
+        key = half[order]
+        same = np.zeros(len(half), bool)
         same[1:] = key[1:] == key[:-1]
         same[:-1] |= same[1:]
-        place = (flat[order] & np.uint64(IN_SEVERAL)).astype(np.int64)
+        place = places[order].astype(np.int64)
         counted = same & (place != IN_SEVERAL)
         pairs, times = np.unique(block[order][counted] << 16 | place[counted], return_counts=True)
         of = pairs >> 16
