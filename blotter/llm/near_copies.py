@@ -1,40 +1,33 @@
 """Near-duplicate documents by HyperMinHash signatures, confirmed on full shingle sets.
 
 Sets that agree in a whole band of registers become candidates and form
-clusters. Within a cluster a few sets are compared with all others first, which
-connects most groups of copies; after that only sets outside the largest group
-are compared with the rest. A comparison looks at the estimated similarity
-before it counts common shingles. Clusters are dealt out in blocks of bounded
-size, so neither a large cluster nor very long texts have to fit into one task.
+clusters, whose sets are then compared (see ``clusters``). A comparison looks at
+the estimated similarity before it counts common shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.clusters import connecting_links
 from blotter.llm.components import connected_components
 from blotter.llm.hyperminhash import bands, signatures, similarity
 from blotter.llm.repeated_text import row_key
 from blotter.llm.similar_documents import shingle_sets
-from blotter.llm.words import runs, sequence_hashes, slices
-from blotter.operators.broadcast import broadcast_bounded
+from blotter.llm.words import sequence_hashes, slices
 from blotter.session import new_folder
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Estimates of sets at the threshold stay within this distance of it.
 ESTIMATE_MARGIN = 0.3
-#: Sets of each cluster that are compared with all others first.
-FIRST_COMPARED = 16
-#: Sets and shingles on either side of a block.
-BLOCK_SETS = 1_000
-BLOCK_SHINGLES = 1_000_000
 
 
 def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -87,22 +80,8 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = MI
      .dropDuplicates(["set_id"]).write.parquet(f"{folder}/candidates"))
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    size = candidates.groupBy("cluster").agg(F.count("*").alias("size"))
-    first = candidates.join(size, "cluster").select(
-        *candidates.columns, F.col("set_id").alias("component"),
-        (F.pmod(F.xxhash64("set_id"), "size") < FIRST_COMPARED).alias("compared"))
-    _links(first, percent).write.parquet(f"{folder}/links/round=1")
-    connected = connected_components(spark.read.parquet(f"{folder}/links")).withColumnRenamed("node", "set_id")
-    known = candidates.join(connected, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    groups = known.groupBy("cluster", "component").agg(F.count("*").alias("sets"))
-    largest = groups.groupBy("cluster").agg(
-        F.max(F.struct("sets", "component")).alias("top"), F.sum("sets").alias("size"))
-    # In small clusters everything has been compared.
-    rest = (known.join(largest.where((F.col("size") > FIRST_COMPARED) & (F.col("top.sets") < F.col("size"))), "cluster")
-            .select(*known.columns, (F.col("component") != F.col("top.component")).alias("compared")))
-    _links(rest, percent).write.parquet(f"{folder}/links/round=2")
-
-    linked = connected_components(spark.read.parquet(f"{folder}/links")).withColumnRenamed("node", "set_id")
+    links = connecting_links(candidates, partial(_connecting_pairs, percent=percent), f"{folder}/links")
+    linked = connected_components(links).withColumnRenamed("node", "set_id")
     named = documents.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     component_id = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
@@ -117,42 +96,6 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return sequence_hashes(np.concatenate([*sets, np.zeros(0, np.uint64)]), np.append(0, ends[:-1]), ends).view(np.int64)
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect the components of each cluster.
-
-    Sets marked ``compared`` are held against all others of their cluster. Both
-    sides are split into blocks, and each pair of blocks is a group of its own.
-    """
-    def blocks(count: Column, shingles: Column) -> Column:
-        return F.ceil(F.greatest(count / BLOCK_SETS, shingles / BLOCK_SHINGLES, F.lit(1))).cast("int")
-
-    n = F.octet_length("elements") / 8
-    parts = sets.groupBy("cluster").agg(
-        blocks(F.count_if("compared"), F.sum(F.when(F.col("compared"), n))).alias("compared_parts"),
-        blocks(F.count("*"), F.sum(n)).alias("other_parts")).where("compared_parts is not null")
-
-    def spread(side: str) -> Column:
-        return F.pmod(F.xxhash64("set_id", F.lit(side)), F.col(f"{side}_parts")).cast("int")
-
-    def every(side: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(f"{side}_parts") - 1))
-
-    placed = sets.join(broadcast_bounded(parts), "cluster")
-    columns = ["set_id", "component", "registers", "elements"]
-    left = (placed.where("compared").select("cluster", spread("compared").alias("i"), every("other").alias("j"), *columns)
-            .withColumn("other", F.lit(False)))
-    right = (placed.select("cluster", every("compared").alias("i"), spread("other").alias("j"), *columns)
-             .withColumn("other", F.lit(True)))
-    grouped = left.unionByName(right).select(F.xxhash64("cluster", "i", "j").alias("block"), "other", *columns)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in runs(batches, "block"):
-            pairs = np.array(_connecting_pairs(block, percent), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return (grouped.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long"))
-
-
 def _connecting_pairs(block: pa.Table, percent: int) -> list[tuple[int, int]]:
     """Similar pairs of a compared set and another, as many as connect what they can."""
     block = block.combine_chunks()

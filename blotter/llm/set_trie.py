@@ -46,24 +46,30 @@ class SetTrie:
             at += 1
         self.nodes = np.array(nodes, np.int64).T
 
-    def links(self, percent: int) -> list[tuple[int, int]]:
+    def links(self, percent: int, compared: np.ndarray | None = None,
+              component: np.ndarray | None = None) -> list[tuple[int, int]]:
         """Pairs of sets that join all sets connected by a Jaccard similarity of ``percent`` or more.
 
+        Only sets marked in ``compared`` are held against all others; by default
+        every one is. Sets with equal ``component`` count as connected already.
         A subtree is left out when all its sets are already connected to the one
         at hand, and when even its best continuation could not reach the
         similarity."""
         start, stop, depth, end, smallest, largest, child, children = self.nodes
-        group, found = np.arange(len(self.sizes)), []
+        group, found = (np.arange(len(self.sizes)) if component is None else component[self.order]), []
+        asking = np.ones(len(group), bool) if compared is None else compared[self.order]
+        each_once = asking.all()
         present = np.zeros(self.elements.max() + 1, np.int64)
-        for i, size in enumerate(self.sizes.tolist()):
+        for i in np.flatnonzero(asking).tolist():
+            size, begin = int(self.sizes[i]), i + 1 if each_once else 0
             apart = np.append(0, np.cumsum(group != group[i]))
-            if apart[-1] == apart[i + 1]:
+            if apart[-1] == apart[begin]:
                 continue
             own = self.elements[self.first[i]:self.first[i] + size]
             present[own] = 1
             level, overlap = np.zeros(1, np.int64), np.zeros(1, np.int64)
             while len(level):
-                inside = apart[stop[level]] > apart[np.clip(start[level], i + 1, stop[level])]
+                inside = apart[stop[level]] > apart[np.clip(start[level], begin, stop[level])]
                 level, overlap = level[inside], overlap[inside]
                 length = end[level] - depth[level]
                 base = self.first[start[level]]

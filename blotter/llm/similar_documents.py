@@ -2,33 +2,32 @@
 
 A document can only have a partner if enough of its shingles occur in other
 documents. That is counted first, over all shingles of all documents, and
-leaves few documents to compare. Their sets are ordered by shingle hash; two
-similar ones must share one of their first shingles, which splits them into
-small clusters, and each cluster is joined by walking a prefix tree.
+leaves few documents to compare. Their shingles are ordered by rarity; two
+similar sets must share one of their first shingles, which splits them into
+clusters, and each cluster is joined by walking prefix trees (see ``clusters``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.clusters import connecting_links
 from blotter.llm.components import connected_components
 from blotter.llm.repeated_text import row_key
 from blotter.llm.set_trie import SetTrie
-from blotter.llm.words import runs, sequence_hashes, slices, split_words, window_starts, word_hashes
+from blotter.llm.words import sequence_hashes, slices, split_words, window_starts, word_hashes
 from blotter.operators.broadcast import broadcast_bounded
 from blotter.session import new_folder
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-#: Clusters of more sets or bytes are split into parts, and each pair of parts is joined on its own.
-CLUSTER_SETS = 3_000
-CLUSTER_BYTES = 16 << 20
 IN_SEVERAL = 0xFFFF
 
 
@@ -158,40 +157,42 @@ def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], shingle)
-            head = [s[:len(s) - -(-len(s) * percent // 100) + 1].view(np.int64) for s in sets]
-            yield pa.RecordBatch.from_pydict({"set_id": _set_ids(sets), "wanted": batch["set_id"], "head": head,
+            halves = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
+            yield pa.RecordBatch.from_pydict({"set_id": _set_ids(sets), "wanted": batch["set_id"], "halves": halves,
                                               "elements": [s.tobytes() for s in sets]})
 
     # Where few texts are left to compare, the others are not shuffled.
-    (rows.join(broadcast_bounded(able), "key").mapInArrow(sets_of, "set_id long, wanted long, head array<long>, elements binary")
+    (rows.join(broadcast_bounded(able), "key").mapInArrow(sets_of, "set_id long, wanted long, halves array<int>, elements binary")
      .where("set_id = wanted").drop("wanted").dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
-    first = sets.select("set_id", F.explode("head").alias("shingle"))
-    least = first.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(first.join(least, "shingle").select(F.col("set_id").alias("a"), F.col("least").alias("b")))
-    clusters = clusters.withColumnRenamed("node", "set_id")
-    parts = (sets.select("set_id", F.octet_length("elements").alias("bytes")).join(clusters, "set_id").groupBy("component")
-             .agg(F.ceil(F.greatest(F.count("*") / CLUSTER_SETS, F.sum("bytes") / CLUSTER_BYTES)).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least(part, j).alias("i"), F.greatest(part, j).alias("j")))
-    tasks = (sets.select("set_id", "elements").join(clusters, "set_id").join(parts, "component")
-             .select("component", F.explode(others).alias("pair"), "set_id", "elements")
-             .select(F.xxhash64("component", "pair.i", "pair.j").alias("cluster"), "set_id", "elements"))
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cluster in runs(batches, "cluster"):
-            ids = cluster["set_id"].to_pylist()
-            pairs = SetTrie([np.frombuffer(e, np.uint64) for e in cluster["elements"].to_pylist()]).links(percent)
-            yield pa.RecordBatch.from_pydict({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()),
-                                              "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
-
-    links = tasks.repartition("cluster").sortWithinPartitions("cluster").mapInArrow(join, "a long, b long")
+    # Two similar sets share one of their rarest shingles, here known by half of their hash.
+    shingles = sets.select("set_id", (F.size("halves").cast("long") * (100 - percent)).alias("others"), F.explode("halves").alias("half"))
+    common = shingles.groupBy("half").agg(F.count("*").alias("sets"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "half"))
+    (shingles.join(common, "half").withColumn("rank", rank).where("100 * (rank - 1) <= others").select("set_id", "half")
+     .write.parquet(f"{folder}/rarest"))
+    first = spark.read.parquet(f"{folder}/rarest")
+    least = first.groupBy("half").agg(F.min("set_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    clusters = connected_components(first.join(least, "half").select(F.col("set_id").alias("a"), F.col("least").alias("b")))
+    clusters = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    candidates = sets.select("set_id", "elements").join(broadcast_bounded(clusters), "set_id")
+    links = connecting_links(candidates, partial(_trie_links, percent=percent), f"{folder}/links")
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     # A text without words gets a component of its own.
     return (documents.join(linked, "set_id", "left")
             .select("key", "doc_id", "n", F.coalesce("component", "set_id").alias("component")))
 
 
+def _trie_links(block: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links between the two sides of a block (see ``clusters``), by a prefix tree over both."""
+    ids, first, place = np.unique(block["set_id"].to_numpy(), return_index=True, return_inverse=True)
+    compared = np.zeros(len(ids), bool)
+    compared[place[~block["other"].to_numpy()]] = True
+    one = block.take(pa.array(first))
+    sets = [np.frombuffer(e, np.uint64) for e in one["elements"].to_pylist()]
+    return [(ids[i], ids[j]) for i, j in SetTrie(sets).links(percent, compared, one["component"].to_numpy())]
+
+
 def _small(run):
     """Hand on batches of fewer rows than IN_SEVERAL."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from blotter.llm import contour, hyperminhash, lexical_search, near_copies, whitening
+from blotter.llm import clusters, contour, hyperminhash, lexical_search, near_copies, similar_documents, whitening
 
 DOCS = "doc_id long, text string, set_id string, component string, n int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,15 +61,33 @@ def test_near_copies_equal_all_pairs(spark):
 
 
 def test_near_copies_in_small_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK_SETS", 6)
-    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 900)
-    monkeypatch.setattr(near_copies, "FIRST_COMPARED", 2)
+    monkeypatch.setattr(clusters, "BLOCK_SETS", 6)
+    monkeypatch.setattr(clusters, "BLOCK_ELEMENTS", 900)
+    monkeypatch.setattr(clusters, "FIRST_COMPARED", 2)
     rows = list(enumerate(edited_texts(8, 2, 60)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_copies.near_copies(docs, shingle=2).collect()}
     assert got == components(rows, 2, 80)
 
 
+def test_prefix_tree_join_equals_all_pairs(spark):
+    rows = list(enumerate(edited_texts(5, 12, 25) + [None, "", " \t", "One", "one", "A b", "a  B"], 5))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = similar_documents.similar_documents(docs, shingle=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == components(rows, 4, 85)
+    assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t, 4)) for i, t in rows}
+
+
+def test_prefix_tree_join_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "BLOCK_SETS", 6)
+    monkeypatch.setattr(clusters, "BLOCK_ELEMENTS", 900)
+    monkeypatch.setattr(clusters, "FIRST_COMPARED", 2)
+    rows = list(enumerate(edited_texts(9, 2, 60)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents.similar_documents(docs).collect()}
+    assert got == components(rows, 5, 80)
+
+
 def test_near_copies_without_ids_and_without_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c"), (None, "d e"), (None, None)],
                                  "doc_id long, text string")
