@@ -1,9 +1,10 @@
 """The main text of web pages, found with a tree-structured graphical model.
 
-Every block element of a page is a node that is either content or not. Its
-tag, class, id and role speak for one or the other, and a parent and its child
-tend to agree. Passing messages from the leaves to the root and back gives each
-node its probability of being content. All tables are counted from pages in
+Every block element of a page is a node that is content, something else, or a
+frame around content. Its tag, class, id and role and the length, links and
+ending of its text speak for one of them, and so do its parent and children.
+Passing messages from the leaves to the root and back gives each node its
+probability of being content. All tables are counted from pages in
 ``labelled_pages/``, where ``data-main`` marks content and ``data-other`` what
 is not content inside it.
 """
@@ -36,6 +37,8 @@ BLOCKS = frozenset("""html body main article section nav aside header footer div
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 WALLS = frozenset("ul ol dl table body article section div".split())
 PHRASING = frozenset({"button", "label"})
+SENTENCE_ENDS = frozenset(".!?:\"'”’»…。")
+OTHER, CONTENT, MIXED = range(3)
 
 
 class Page(NamedTuple):
@@ -43,7 +46,7 @@ class Page(NamedTuple):
 
     parents: list[int]
     tags: list[tuple[str, str]]
-    texts: list[tuple[int, int, str]]  # node, block number, raw text
+    texts: list[tuple[int, int, str, bool]]  # node, block number, raw text, whether in a link
 
 
 def parse(html: str) -> Page:
@@ -51,13 +54,13 @@ def parse(html: str) -> Page:
     parents, tags, texts = [-1], [("html", "")], []
     path, names = [0], ["html"]
     at = block = 0
-    lower = None
+    lower, linked = None, False
     while True:
         tag = TAG.search(html, at)
         if (text := html[at:tag.start() if tag else len(html)]) and not text.isspace():
-            texts.append((path[-1], block, text))
+            texts.append((path[-1], block, text, linked))
         elif text:
-            texts.append((path[-1], block, " "))
+            texts.append((path[-1], block, " ", linked))
         if not tag:
             return Page(parents, tags, texts)
         at, name = tag.end(), (tag[2] or "").lower()
@@ -69,7 +72,9 @@ def parse(html: str) -> Page:
                 end = found.start() if found else -1
             at = len(html) if end < 0 else end
         elif name == "br":
-            texts.append((path[-1], block, " "))
+            texts.append((path[-1], block, " ", linked))
+        elif name == "a":
+            linked = not tag[1]
         elif name in BLOCKS:
             block += 1
             if tag[1]:
@@ -101,64 +106,91 @@ def clues(name: str, attributes: str) -> tuple[str, ...]:
     return (f"<{name}>", *dict.fromkeys(words))
 
 
+def evidence(page: Page) -> Iterator[tuple[str, ...]]:
+    """For each node what its tag and the text directly in it tell."""
+    size, linked, last = [0] * len(page.parents), [0] * len(page.parents), [""] * len(page.parents)
+    for node, _, text, in_link in page.texts:
+        if text := text.strip():
+            size[node] += len(text)
+            linked[node] += len(text) * in_link
+            last[node] = text[-1]
+    for tag, n, links, end in zip(page.tags, size, linked, last):
+        kind = "none" if not n else "links" if 2 * links > n else "short" if n < 25 else "middle" if n < 70 else "long"
+        yield (*clues(*tag), f"text {kind}", f"sentence {end in SENTENCE_ENDS}") if n else (*clues(*tag), "text none")
+
+
 class Model(NamedTuple):
-    """Probabilities counted from labelled pages; index 1 is content."""
+    """Probabilities counted from labelled pages, for the states OTHER, CONTENT and MIXED."""
+
+    root: tuple[float, ...]
+    child: tuple[tuple[float, ...], ...]  # by state of the parent, then of the child
+    likelihood: dict[str, tuple[float, ...]]  # of a clue, by state
+
 
-    root: float
-    child: tuple[float, float]  # content, given that the parent is not, or is
-    likelihood: dict[str, float]  # of a clue: content over other
+def states(page: Page) -> list[int]:
+    """The states that ``data-main`` and ``data-other`` give to the nodes of a labelled page."""
+    labels: list[int] = []
+    for parent, (_, attributes) in zip(page.parents, page.tags):
+        inherited = labels[parent] if parent >= 0 else OTHER
+        labels.append(CONTENT if "data-main" in attributes else OTHER if "data-other" in attributes else inherited)
+    for i in range(len(labels) - 1, 0, -1):
+        if labels[i] != OTHER and labels[page.parents[i]] == OTHER:
+            labels[page.parents[i]] = MIXED
+    return labels
 
 
 def train(pages: Iterable[str]) -> Model:
     """Count a model from pages marked with ``data-main`` and ``data-other``."""
-    seen: tuple[Counter, Counter] = (Counter(), Counter())
-    nodes, moves = [0, 0], Counter()
+    seen: tuple[Counter, ...] = (Counter(), Counter(), Counter())
+    nodes, moves, roots = Counter(), Counter(), Counter()
     for html in pages:
         page = parse(html)
-        labels: list[int] = []
-        for parent, (name, attributes) in zip(page.parents, page.tags):
-            label = labels[parent] if parent >= 0 else 0
-            label = 1 if "data-main" in attributes else 0 if "data-other" in attributes else label
+        labels = states(page)
+        roots[labels[0]] += 1
+        for label, parent, told in zip(labels, page.parents, evidence(page)):
             if parent >= 0:
                 moves[labels[parent], label] += 1
-            labels.append(label)
             nodes[label] += 1
-            seen[label].update(clues(name, attributes))
-    rate = [(moves[p, 1] + 0.5) / (moves[p, 0] + moves[p, 1] + 1) for p in (0, 1)]
-    known = {c: ((seen[1][c] + 0.5) / (nodes[1] + 1)) / ((seen[0][c] + 0.5) / (nodes[0] + 1)) for c in {*seen[0], *seen[1]}}
-    return Model(0.5 / (nodes[0] + 1), (rate[0], rate[1]), known)
+            seen[label].update(told)
+    every = (OTHER, CONTENT, MIXED)
+    child = tuple(tuple((moves[p, c] + 0.1) / (sum(moves[p, d] for d in every) + 0.3) for c in every) for p in every)
+    known = {c: tuple((seen[s][c] + 0.2) / (nodes[s] + 0.4) for s in every) for c in {*seen[0], *seen[1], *seen[2]}}
+    return Model(tuple((roots[s] + 0.1) / (sum(roots.values()) + 0.3) for s in every), child, known)
 
 
 def marginals(page: Page, model: Model) -> list[float]:
     """Each node's probability of being content, given the whole page."""
-    n, (from_other, from_content) = len(page.parents), model.child
-    own = []
-    for tag in page.tags:
-        ratio = 1.0
-        for clue in clues(*tag):
-            ratio *= model.likelihood.get(clue, 1.0)
-        own.append((1 / (1 + ratio), ratio / (1 + ratio)))
-    up = list(own)  # evidence from a node and all below it
-    sent = [(1.0, 1.0)] * n  # what a node tells its parent
+    n, parents = len(page.parents), page.parents
+    (oo, oc, om), (co, cc, cm), (mo, mc, mm) = model.child
+    known: dict[tuple[str, ...], tuple[float, float, float]] = {}
+    up = []  # evidence from a node and all below it
+    for told in evidence(page):
+        if told not in known:
+            o = c = m = 1.0
+            for x, y, z in filter(None, map(model.likelihood.get, told)):
+                o, c, m = o * x, c * y, m * z
+            known[told] = (o / (o + c + m), c / (o + c + m), m / (o + c + m))
+        up.append(known[told])
+    sent = [(1.0, 1.0, 1.0)] * n  # what a node tells its parent
     for i in range(n - 1, 0, -1):
-        a, b = up[i]
-        to_other, to_content = a * (1 - from_other) + b * from_other, a * (1 - from_content) + b * from_content
-        total = to_other + to_content
-        sent[i] = (to_other / total, to_content / total)
-        x, y = up[page.parents[i]]
-        x, y = x * sent[i][0], y * sent[i][1]
-        up[page.parents[i]] = (x / (x + y), y / (x + y))
-    belief = [0.0] * n
-    a, b = up[0][0] * (1 - model.root), up[0][1] * model.root
-    belief[0] = b / (a + b)
-    for i in range(1, n):
-        p = belief[page.parents[i]]
-        a, b = (1 - p) / max(sent[i][0], 1e-300), p / max(sent[i][1], 1e-300)
-        a, b = a / (a + b), b / (a + b)
-        x = up[i][0] * (a * (1 - from_other) + b * (1 - from_content))
-        y = up[i][1] * (a * from_other + b * from_content)
-        belief[i] = y / (x + y)
-    return belief
+        o, c, m = up[i]
+        sent[i] = x, y, z = o * oo + c * oc + m * om, o * co + c * cc + m * cm, o * mo + c * mc + m * mm
+        o, c, m = up[parents[i]]
+        o, c, m = o * x, c * y, m * z
+        total = o + c + m
+        up[parents[i]] = (o / total, c / total, m / total)
+    belief = [(0.0, 0.0, 0.0)] * n
+    for i in range(n):
+        o, c, m = up[i]
+        if i:
+            # What the parent knows without this node.
+            x, y, z = (b / s for b, s in zip(belief[parents[i]], sent[i]))
+            o, c, m = o * (x * oo + y * co + z * mo), c * (x * oc + y * cc + z * mc), m * (x * om + y * cm + z * mm)
+        else:
+            o, c, m = o * model.root[0], c * model.root[1], m * model.root[2]
+        total = o + c + m
+        belief[i] = (o / total, c / total, m / total)
+    return [b[CONTENT] for b in belief]
 
 
 def main_text(html: str | None, model: Model) -> str:
@@ -168,7 +200,7 @@ def main_text(html: str | None, model: Model) -> str:
     page = parse(html)
     belief = marginals(page, model)
     blocks: dict[int, list[str]] = {}
-    for node, block, text in page.texts:
+    for node, block, text, _ in page.texts:
         if belief[node] > 0.5:
             blocks.setdefault(block, []).append(text)
     cleaned = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
