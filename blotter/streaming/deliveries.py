@@ -6,15 +6,16 @@ per delivery, district and category; a delivery's report adds up its shares. Eac
 partition overwrite, so a replayed micro-batch rewrites exactly the folders
 of its own deliveries and nothing else.
 
-The running totals keep one count per district and category in the state
-store across micro-batches and republish the full table after each one.
+The running totals keep one count per district and category across micro-batches
+and publish the full table after each delivery. A micro-batch starts from the
+totals in the folder of the one before it, so a replay counts nothing twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import matching, reports
@@ -22,12 +23,14 @@ from blotter.operators.broadcast import broadcast_bounded
 from blotter.plans.batch_reports import COUNT_LINE, LIST_LINE
 from blotter.sources.catalog import load_codes
 from blotter.sources.feed import load_incidents, validate_incident_lines
-from blotter.streaming.source import feed_stream, run_until_caught_up
+from blotter.sources.sinks import path_exists
+from blotter.streaming.source import FILES_PER_BATCH, feed_stream, run_until_caught_up
 
 DELIVERY = ["file_name", "landed_at"]
 DELIVERY_FOLDERS = ["file_name", "landed_at_us"]
 SHARES = ("file_name STRING, landed_at TIMESTAMP, district STRING, category STRING, n BIGINT, "
           "epoch BIGINT")
+TOTALS = "file_name STRING, landed_at TIMESTAMP, district STRING, category STRING, n BIGINT"
 
 
 def delivery_counts(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -60,19 +63,16 @@ def report_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, lookup: D
     _write_by_delivery(render(counts), f"{out}/reports")
 
 
-def _stream_reports(spark: SparkSession, code_lines: DataFrame, landing: str, out: str,
-                    render: Callable[[DataFrame], DataFrame],
+def _stream_batches(spark: SparkSession, code_lines: DataFrame, landing: str, out: str,
+                    apply: Callable[[DataFrame, int, DataFrame], None],
                     max_files_per_trigger: int | None) -> None:
+    """Call ``apply`` with every micro-batch, its number and the catalog lookup."""
     codes = load_codes(code_lines)
     lookup = matching.category_lookup(codes).persist()
     try:
         lookup = broadcast_bounded(lookup, bound_by=codes.select("code"))
-
-        def report(batch: DataFrame, epoch_id: int) -> None:
-            report_batch(spark, batch, epoch_id, lookup, out, render)
-
         query = (feed_stream(spark, landing, max_files_per_trigger).writeStream
-                 .foreachBatch(report)
+                 .foreachBatch(lambda batch, epoch_id: apply(batch, epoch_id, lookup))
                  .option("checkpointLocation", f"{out}/checkpoint")
                  .trigger(availableNow=True).start())
         run_until_caught_up(query)
@@ -80,6 +80,14 @@ def _stream_reports(spark: SparkSession, code_lines: DataFrame, landing: str, ou
         lookup.unpersist()
 
 
+def _stream_reports(spark: SparkSession, code_lines: DataFrame, landing: str, out: str,
+                    render: Callable[[DataFrame], DataFrame],
+                    max_files_per_trigger: int | None) -> None:
+    def report(batch: DataFrame, epoch_id: int, lookup: DataFrame) -> None:
+        report_batch(spark, batch, epoch_id, lookup, out, render)
+    _stream_batches(spark, code_lines, landing, out, report, max_files_per_trigger)
+
+
 def _read_reports(spark: SparkSession, out: str) -> DataFrame:
     back = spark.read.text(f"{out}/reports")
     if "landed_at_us" not in back.columns:  # no delivery had a match, so there is no folder yet
@@ -128,33 +136,58 @@ def run_delivery_counts(spark: SparkSession, code_lines: DataFrame, landing: str
                        F.regexp_extract("value", COUNT_LINE, 3).cast("bigint").alias("n"))
 
 
-def running_totals(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Streaming ``(district, category, n)`` totals of matched pairs."""
-    loaded = load_incidents(rows, keep=())
-    matched = loaded.join(lookup, loaded["ucr_ncic_code"] == lookup["code"], "inner")
-    return matched.groupBy("district", "category").agg(
-        F.sum("lines").cast("bigint").alias("n"))
+def totals_after_each(before: DataFrame, arriving: DataFrame) -> DataFrame:
+    """``(file_name, landed_at, district, category, n)``: the full totals after each arriving delivery.
+
+    Deliveries add up in landing order, ties by file name. ``before`` has the
+    totals up to then, which are also returned, without a delivery.
+    """
+    matched = arriving.where("category is not null")
+    groups = before.select("district", "category").union(matched.select("district", "category")).distinct()
+    unchanged = arriving.select(*DELIVERY).distinct().crossJoin(groups).withColumn("n", F.lit(0).cast("bigint"))
+    standing = before.select(F.lit(None).cast("string").alias("file_name"),
+                             F.lit(None).cast("timestamp").alias("landed_at"), "district", "category", "n")
+    changes = (standing.unionByName(matched).unionByName(unchanged)
+               .groupBy(*DELIVERY, "district", "category").agg(F.sum("n").alias("n")))
+    # What stood before has no landing time and sorts first.
+    so_far = (Window.partitionBy("district", "category").orderBy("landed_at", "file_name")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return changes.withColumn("n", F.sum("n").over(so_far)).where("n > 0")
+
+
+def _totals(spark: SparkSession, out: str, epoch_id: int) -> DataFrame:
+    """The totals after micro-batch ``epoch_id``. They never fall, so the last are the greatest."""
+    path = f"{out}/totals/epoch={epoch_id}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "district STRING, category STRING, n BIGINT")
+    return spark.read.schema(TOTALS).parquet(path).groupBy("district", "category").agg(F.max("n").alias("n"))
+
+
+def publish_totals(spark: SparkSession, batch: DataFrame, epoch_id: int, lookup: DataFrame, out: str) -> None:
+    """Publish the full totals after each delivery of one micro-batch."""
+    arrived = f"{out}/arrived/epoch={epoch_id}"
+    (batch.select(*DELIVERY).distinct().join(delivery_counts(batch, lookup), DELIVERY, "left")
+     .write.mode("overwrite").parquet(arrived))
+    totals = totals_after_each(_totals(spark, out, epoch_id - 1), spark.read.schema(TOTALS).parquet(arrived))
+    totals.write.mode("overwrite").parquet(f"{out}/totals/epoch={epoch_id}")
 
 
 def stream_running_totals(spark: SparkSession, code_lines: DataFrame, landing: str,
-                          out: str, max_files_per_trigger: int | None = None) -> None:
-    """Keep totals in the state store; after each arrival overwrite
-    ``<out>/totals`` with the full updated table."""
-    codes = load_codes(code_lines)
-    lookup = broadcast_bounded(matching.category_lookup(codes), bound_by=codes.select("code"))
+                          out: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
+    """Keep totals across micro-batches; ``<out>/totals`` has the full table after each delivery."""
+    def publish(batch: DataFrame, epoch_id: int, lookup: DataFrame) -> None:
+        publish_totals(spark, batch, epoch_id, lookup, out)
+    _stream_batches(spark, code_lines, landing, out, publish, max_files_per_trigger)
 
-    def publish(totals: DataFrame, epoch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(f"{out}/totals")
 
-    query = (running_totals(feed_stream(spark, landing, max_files_per_trigger), lookup)
-             .writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+def read_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The newest totals: ``(district, category, n)``."""
+    last = spark.read.schema(f"{TOTALS}, epoch BIGINT").parquet(f"{out}/totals").select(F.max("epoch")).first()[0]
+    return _totals(spark, out, -1 if last is None else last)
 
 
 def run_running_totals(spark: SparkSession, code_lines: DataFrame, landing: str,
-                       out: str) -> DataFrame:
-    """Process the landed files one by one, so that totals are published after each."""
-    stream_running_totals(spark, code_lines, landing, out, max_files_per_trigger=1)
-    return spark.read.parquet(f"{out}/totals")
+                       out: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Process every landed delivery and return the totals after the last."""
+    stream_running_totals(spark, code_lines, landing, out, max_files_per_trigger)
+    return read_totals(spark, out)

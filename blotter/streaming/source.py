@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 FEED_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP"
+# Bounds what one micro-batch of a job with state has to hold.
+FILES_PER_BATCH = 64
 
 
 def feed_stream(spark: SparkSession, landing: str,

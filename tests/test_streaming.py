@@ -196,3 +196,26 @@ def test_one_micro_batch_applies_deliveries_in_landing_order(spark, scratch):
     land(spark, landing, 1, FILE_A, DAY, [theft])
     log = revisions.run_revisions(spark, codes(spark), landing, f"{scratch}/out").orderBy("landed_at").collect()
     assert [(r.landed_at, r.n_before, r.n_after) for r in log] == [(DAY, 0, 1), (later, 1, 3)]
+
+
+def finished_batches(out):
+    return len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()])
+
+
+def test_one_micro_batch_publishes_totals_after_each_delivery(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, 0, FILE_A, DAY, [incident("7/1/26", "1101")])
+    land(spark, landing, 1, FILE_B, DAY, [incident("7/2/26", "9999")])
+    land(spark, landing, 2, FILE_A, DAY + dt.timedelta(days=1), [incident("7/1/26", "1101"), incident("7/1/26", "2201")])
+    deliveries.run_running_totals(spark, codes(spark), landing, out)
+    assert finished_batches(out) == 1
+    land(spark, landing, 3, FILE_B, DAY + dt.timedelta(days=2), [incident("7/1/26", "1101")])
+    newest = deliveries.run_running_totals(spark, codes(spark), landing, out)
+    assert finished_batches(out) == 2
+    others = {"Burglary": 1, "Trespass": 1}
+    assert {r.category: r.n for r in newest.collect()} == {"Theft": 3} | others
+    published = {}
+    for r in spark.read.parquet(f"{out}/totals").where("file_name is not null").collect():
+        published.setdefault((r.landed_at.day, r.file_name), {})[r.category] = r.n
+    assert published == {(2, FILE_A): {"Theft": 1}, (2, FILE_B): {"Theft": 1},
+                         (3, FILE_A): {"Theft": 2} | others, (4, FILE_B): {"Theft": 3} | others}
