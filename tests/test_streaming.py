@@ -219,3 +219,18 @@ def test_one_micro_batch_publishes_totals_after_each_delivery(spark, scratch):
         published.setdefault((r.landed_at.day, r.file_name), {})[r.category] = r.n
     assert published == {(2, FILE_A): {"Theft": 1}, (2, FILE_B): {"Theft": 1},
                          (3, FILE_A): {"Theft": 2} | others, (4, FILE_B): {"Theft": 3} | others}
+
+
+def test_windows_are_the_same_however_many_deliveries_share_a_micro_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    days = ["7/10/26", "7/20/26", "7/16/26", "7/17/26", "7/25/26", "7/20/26"]
+    for order, day in enumerate(days):
+        land(spark, landing, order, FILE_A, DAY + dt.timedelta(days=order), [incident(day, "1101")])
+    # 7/16 and the second 7/20 are behind the watermark of their own delivery.
+    for files, batches in ((1, 6), (4, 2), (64, 1)):
+        out = f"{scratch}/out-{files}"
+        windows = windowed.run_windowed_counts(spark, landing, out, max_files_per_trigger=files).collect()
+        assert sorted((r.window_start.day, r.n) for r in windows) == [(10, 1), (17, 1), (20, 1), (25, 1)]
+        assert finished_batches(out) == batches
+        emitted = spark.read.parquet(f"{out}/windows").where("emitted").collect()
+        assert sorted(r.window_start.day for r in emitted) == [10, 17, 20]
