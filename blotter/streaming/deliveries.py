@@ -40,8 +40,9 @@ def delivery_counts(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _write_by_delivery(lines: DataFrame, out: str) -> None:
+    # All lines of a delivery in one task make one file, not one for each task.
     (lines.withColumn("landed_at_us", F.unix_micros("landed_at"))
-     .select("value", *DELIVERY_FOLDERS)
+     .select("value", *DELIVERY_FOLDERS).repartition(*DELIVERY_FOLDERS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*DELIVERY_FOLDERS).text(out))
 

@@ -234,3 +234,14 @@ def test_windows_are_the_same_however_many_deliveries_share_a_micro_batch(spark,
         assert finished_batches(out) == batches
         emitted = spark.read.parquet(f"{out}/windows").where("emitted").collect()
         assert sorted(r.window_start.day for r in emitted) == [10, 17, 20]
+
+
+def test_report_of_a_delivery_is_one_file(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, 0, FILE_A, DAY, [incident("7/1/26", "2201", str(d)) for d in range(20)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert deliveries.run_delivery_counts(spark, codes(spark), landing, out).count() == 40
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([n for _, _, names in os.walk(f"{out}/reports") for n in names if n.endswith(".txt")]) == 1
