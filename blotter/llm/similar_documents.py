@@ -29,12 +29,19 @@ from blotter.session import new_folder
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 IN_SEVERAL = 0xFFFF
+# Hashing takes some 40 bytes of memory for each byte of text.
+HASHED_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     """Sorted hashes of the distinct ``length``-word shingles of each text, A-Z as a-z.
 
     Fewer words make one shingle; null and blank texts have an empty set."""
+    whole = iter([pa.RecordBatch.from_arrays([texts], ["text"])])
+    return [s for part in slices(whole, "text", HASHED_BYTES) for s in _shingles(part["text"], length)]
+
+
+def _shingles(texts: pa.Array, length: int) -> list[np.ndarray]:
     words = split_words(texts)
     hashes, counts = word_hashes(words, lower=True), np.diff(words.first)
     starts = window_starts(words.first, length)

@@ -22,6 +22,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
 LOWER = np.arange(256)
 LOWER[65:91] += 32
+_POWERS_STEP = (1 << 20) + 1
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -99,7 +100,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def sequence_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start[i]:end[i]]`` for every i, in linear time."""
     if len(_powers[0]) <= len(values):
-        n = max(SLICE_BYTES + 2, len(values) + 1)
+        n = (len(values) // _POWERS_STEP + 1) * _POWERS_STEP
         for k, base in enumerate((int(_BASE), pow(int(_BASE), -1, 2**64))):
             powers = np.full(n, base, np.uint64)
             powers[0] = 1
