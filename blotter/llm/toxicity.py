@@ -26,6 +26,8 @@ ROUNDS = 100
 #: Insults take endings, so beginnings of words of these lengths count as words too.
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 SPARSITY = 2e-4
+#: Finding and hashing words takes over 50 bytes of memory for each byte of text.
+TEXT_BYTES = 1 << 18
 #: Words must be in more toxic documents than chance gives, by so many standard deviations.
 MIN_DEVIATIONS = 3
 
@@ -65,6 +67,12 @@ def sentences(texts: pa.Array) -> Sentences:
     return Sentences(np.concatenate(hashes), np.concatenate(of), text[first], words.start[first], words.end[last])
 
 
+def with_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
+    """The rows of all batches, a few texts at a time, with their sentences."""
+    for batch in slices(batches, "text", TEXT_BYTES):
+        yield batch, sentences(batch["text"])
+
+
 class Model(NamedTuple):
     """Weights of words, by sorted hash, and what a sentence has without them."""
 
@@ -86,8 +94,7 @@ def document_scores(scores: np.ndarray, text: np.ndarray, count: int) -> np.ndar
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents, and toxic ones, each word of a batch occurs."""
-    for batch in slices(batches, "text"):
-        found = sentences(batch["text"])
+    for batch, found in with_sentences(batches):
         text = found.text[found.sentence]
         order = np.lexsort((text, found.words))
         word, text = found.words[order], text[order]
@@ -115,8 +122,7 @@ def _occurrences(rows: DataFrame, words: np.ndarray) -> DataFrame:
     """For each document its label, its number of sentences, and which of ``words`` are in which sentence."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = sentences(batch["text"])
+        for batch, found in with_sentences(batches):
             at = np.minimum(np.searchsorted(words, found.words), len(words) - 1)
             known = words[at] == found.words
             word, sentence = at[known], found.sentence[known]
@@ -182,8 +188,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     Null and empty texts score 0 and have no worst sentence."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = sentences(batch["text"])
+        for batch, found in with_sentences(batches):
             scores = model.sentence_scores(found)
             raw = b"".join(t.encode() for t in batch["text"].to_pylist() if t)
             worst, top = [None] * len(batch), [None] * len(batch)
@@ -204,8 +209,7 @@ def without_toxic(docs: DataFrame, model: Model, below: float = TOXIC_SCORE) ->
     """The rows of ``docs`` whose text scores under ``below``, with all columns; rows without an id, too, are judged."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = sentences(batch["text"])
+        for batch, found in with_sentences(batches):
             yield batch.filter(pa.array(document_scores(model.sentence_scores(found), found.text, len(batch)) < below))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 SLICE_BYTES = 4 << 20
+# Hashing takes some 40 bytes of memory for each byte of text.
+HASHED_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
@@ -111,9 +113,16 @@ def sequence_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> n
 
 
 def word_hashes(words: Words, lower: bool = False) -> np.ndarray:
-    """A hash of each word; ``lower`` takes A-Z as a-z."""
+    """A hash of each word; ``lower`` takes A-Z as a-z. Words are hashed in parts, which bounds memory."""
     values = _BYTE_VALUES[LOWER] if lower else _BYTE_VALUES
-    return sequence_hashes(values[words.data], words.start, words.end)
+    hashes, at = np.empty(len(words.start), np.uint64), 0
+    while at < len(hashes):
+        begin = words.start[at]
+        to = max(at + 1, int(np.searchsorted(words.end, begin + HASHED_BYTES, "right")))
+        data = words.data[begin:words.end[to - 1]]
+        hashes[at:to] = sequence_hashes(values[data], words.start[at:to] - begin, words.end[at:to] - begin)
+        at = to
+    return hashes
 
 
 def window_starts(first: np.ndarray, length: int) -> np.ndarray:

@@ -6,16 +6,19 @@ import base64
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import (contamination, licences, main_text, packing, repeated_text, similar_documents, sketches,
                          token_files, toxicity, web_archive)
 from blotter.llm.set_trie import SetTrie
+from blotter.llm.words import split_words, word_hashes
 
 WORDS = [f"word{i}" for i in range(400)]
 PASSAGE = " ".join(f"shared{i}" for i in range(40))
@@ -277,3 +280,28 @@ def test_without_toxic_judges_rows_without_an_id(spark):
     model = toxicity.fit(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
     kept = toxicity.without_toxic(docs, model).collect()
     assert len(kept) == 202 and not [r for r in kept if "zorgh" in (r.text or "")]
+
+
+def test_sentences_of_a_large_batch_take_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": [LONG[:4_000]] * 2_000})
+    tracemalloc.start()
+    try:
+        texts = sum(len(np.unique(found.text)) for _, found in toxicity.with_sentences(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts == 2_000 and peak < 64 << 20
+
+
+def test_hashing_many_words_takes_little_memory():
+    found = split_words(pa.array([LONG, "x" * (1 << 19), None, "Word1 x"] + [LONG] * 30))
+    tracemalloc.start()
+    try:
+        hashes = word_hashes(found, lower=True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    first = found.first
+    assert all((hashes[first[i]:first[i + 1]] == hashes[:first[1]]).all() for i in range(4, 34))
+    assert hashes[first[3]] == word_hashes(split_words(pa.array(["word1"])))[0]
+    assert len(found.data) > 6 << 20 and peak < 64 << 20
