@@ -51,7 +51,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS)
                  lambda i: F.slice("words", i, F.col("len")))).alias("window"))
              .distinct().withColumn("hash", F.xxhash64("window")))
     lengths = sorted(r[0] for r in items.select("len").distinct().collect())  # at most `window` values
-    keyed = docs.withColumns({"_words": normal_words(F.col("text")), "_text_hash": F.xxhash64("text")})
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
     found = None
     for n in lengths:
         part = docs.select("doc_id", F.xxhash64("text").alias("_text_hash"), F.lit(n).alias("len"),
@@ -59,21 +59,23 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS)
         found = part if found is None else found.union(part)
     if found is None:
         empty = F.array().cast("array<int>")
-        return (keyed.withColumnRenamed("_words", "words").drop("_text_hash")
-                .withColumns({"hit_positions": empty, "items": F.array().cast("array<string>")}))
+        return docs.withColumns({"words": normal_words(F.col("text")), "hit_positions": empty,
+                                 "items": F.array().cast("array<string>")})
     hits = (found.select("doc_id", "_text_hash", "len", "w.*")
             .join(broadcast_bounded(items), ["hash", "len"]).distinct()
             .groupBy("doc_id", "_text_hash")
             .agg(F.collect_list(F.struct("pos", "len", "window", "item_id")).alias("_hits")))
-    same = F.filter("_hits", lambda h: F.slice("_words", h["pos"], h["len"]) == h["window"])
+    # Words are cut again after the join, so that it moves each text once and not its words, too.
+    same = F.when(F.col("_hits").isNotNull(), evaluated_once(normal_words(F.col("text")), lambda words: F.filter(
+        "_hits", lambda h: F.slice(words, h["pos"], h["len"]) == h["window"])))
     covered = F.flatten(F.transform("_hits", lambda h: F.sequence(h["pos"], h["pos"] + h["len"] - 1)))
     joined = keyed.alias("d").join(
         hits.alias("h"), F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))
         & (F.col("d._text_hash") == F.col("h._text_hash")), "left").select("d.*", "h._hits")
     return (joined.withColumn("_hits", F.coalesce(same, F.array()))
-            .withColumns({"hit_positions": F.array_distinct(covered),
+            .withColumns({"words": normal_words(F.col("text")), "hit_positions": F.array_distinct(covered),
                           "items": F.array_distinct(F.transform("_hits", lambda h: h["item_id"].cast("string")))})
-            .withColumnRenamed("_words", "words").drop("_text_hash", "_hits"))
+            .drop("_text_hash", "_hits"))
 
 
 def is_contaminated(words: str = "words", hits: str = "hit_positions") -> Column:

@@ -305,3 +305,16 @@ def test_hashing_many_words_takes_little_memory():
     assert all((hashes[first[i]:first[i + 1]] == hashes[:first[1]]).all() for i in range(4, 34))
     assert hashes[first[3]] == word_hashes(split_words(pa.array(["word1"])))[0]
     assert len(found.data) > 6 << 20 and peak < 64 << 20
+
+
+def test_documents_are_joined_with_their_hits_without_their_words(spark, capsys):
+    docs = spark.createDataFrame([(1, PASSAGE), (2, LONG)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", PASSAGE)], "item_id string, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        contamination.find_hits(docs, benchmark).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert [re.sub(r"#\d+L?", "", m) for m in moved if " text#" in m] == ["doc_id, text, _text_hash"]
