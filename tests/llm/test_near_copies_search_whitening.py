@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from blotter.llm import clusters, contour, hyperminhash, lexical_search, near_copies, similar_documents, whitening
+from blotter.llm import clusters, components as graph, contour, hyperminhash, lexical_search, near_copies, similar_documents, whitening
 
 DOCS = "doc_id long, text string, set_id string, component string, n int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,6 +49,26 @@ def components(rows, length, percent):
     return name
 
 
+def test_connected_components_take_few_stages(spark):
+    """Chains, a hub, a self-edge and repeated edges; many small stages would cost more than their work."""
+    order = random.Random(2).sample(range(1000), 1000)
+    chains = [(order[i], order[i + 1]) for i in range(300) if i % 50 != 49]
+    edges = chains + [(order[400], order[i]) for i in range(401, 900)] + [(order[950], order[950])] + chains[:20]
+    name = {node: node for edge in edges for node in edge}
+    for a, b in edges:
+        low, high = sorted((name[a], name[b]))
+        name = {node: low if of == high else of for node, of in name.items()}
+    spark.sparkContext.setJobGroup("components", "connected components")
+    try:
+        found = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
+        tracker = spark.sparkContext.statusTracker()
+        jobs = len(tracker.getJobIdsForGroup("components"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r.node, r.component) for r in found.collect()) == sorted(name.items())
+    assert jobs <= 40
+
+
 def test_near_copies_equal_all_pairs(spark):
     texts = edited_texts(3, 12, 25) + [None, "", " \t", "One", "one", "A b", "a  B"]
     rows = list(enumerate(texts, 5))
