@@ -14,7 +14,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes of self-edges are included. In each round every node points its larger
     neighbours, then its smaller ones, to the smallest node it sees, until
-    nothing moves. A round takes two shuffles and never adds links. Executors keep
+    nothing moves. Rounds are written to shared storage, so a lost executor
+    costs one round at most.
+    """
+    spark, folder = edges.sparkSession, new_folder(edges.sparkSession, "components")
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    state, nth = None, 0
+    while True:
+        down.write.parquet(f"{folder}/round-{nth}")
+        links = spark.read.parquet(f"{folder}/round-{nth}")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**31)).first()
+        if now == state:
+            return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(
+                links.where("a != b").join(links.select(F.col("a").alias("b")).distinct(), "b", "left_anti")
+                .select("b", "b").distinct())
+        state, nth = now, nth + 1
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        large = both.where("b >= a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        down = (large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                .union(least.select("a", "least")).distinct())
+
+
+def components_in_few_stages(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest node, from columns ``a`` and ``b``.
+
+    The same as ``connected_components`` in about half as many stages, which is faster
+    for few links in many partitions, but shuffle files may stay on disk for longer.
+    A round takes two shuffles and never adds links. Executors keep
     the last round on disk; only the result is written to shared storage.
     """
     spark, path = edges.sparkSession, new_folder(edges.sparkSession, "components")

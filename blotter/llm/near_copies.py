@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.clusters import connecting_links
-from blotter.llm.components import connected_components
+from blotter.llm.components import components_in_few_stages
 from blotter.llm.hyperminhash import bands, signatures, similarity
 from blotter.llm.repeated_text import row_key
 from blotter.llm.similar_documents import shingle_sets
@@ -63,7 +63,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = MI
     in_band = (distinct.select("set_id", F.posexplode("registers").alias("band", "value"))
                .select("set_id", F.xxhash64("band", "value").alias("bucket")))
     least = in_band.groupBy("bucket").agg(F.min("set_id").alias("b"), F.count("*").alias("sets")).where("sets > 1")
-    clusters = (connected_components(in_band.join(least, "bucket").select(F.col("set_id").alias("a"), "b"))
+    clusters = (components_in_few_stages(in_band.join(least, "bucket").select(F.col("set_id").alias("a"), "b"))
                 .select(F.col("node").alias("set_id"), F.col("component").alias("cluster")))
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = MI
     candidates = spark.read.parquet(f"{folder}/candidates")
 
     links = connecting_links(candidates, partial(_connecting_pairs, percent=percent), f"{folder}/links")
-    linked = connected_components(links).withColumnRenamed("node", "set_id")
+    linked = components_in_few_stages(links).withColumnRenamed("node", "set_id")
     named = documents.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     component_id = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id"))

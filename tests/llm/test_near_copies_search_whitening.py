@@ -60,7 +60,7 @@ def test_connected_components_take_few_stages(spark):
         name = {node: low if of == high else of for node, of in name.items()}
     spark.sparkContext.setJobGroup("components", "connected components")
     try:
-        found = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
+        found = graph.components_in_few_stages(spark.createDataFrame(edges, "a long, b long"))
         tracker = spark.sparkContext.statusTracker()
         jobs = len(tracker.getJobIdsForGroup("components"))
     finally:
