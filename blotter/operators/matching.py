@@ -66,6 +66,17 @@ def match_hits(hits: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFra
         F.sum(F.col("_hits") * F.col("lines")).cast("bigint").alias("n"))
 
 
+def match_lines(facts: DataFrame, lookup: DataFrame, by: Sequence[str],
+                code_col: str = "ucr_ncic_code") -> DataFrame:
+    """The result of ``match_counts_with`` without counting per code first.
+
+    For facts with nearly as many codes as rows: where the lookup is
+    broadcast, only counts per category are shuffled.
+    """
+    joined = facts.join(lookup, facts[code_col] == lookup["code"], "inner")
+    return joined.groupBy(*by, "category").agg(F.sum("lines").alias("n"))
+
+
 def enrich_incidents(incidents: DataFrame, codes: DataFrame,
                      max_broadcast_rows: int = WIDE_MAX_BROADCAST_ROWS) -> DataFrame:
     """Every loaded incident paired with every catalog line of its code.

@@ -30,9 +30,13 @@ LOG = f"{SHARES.removesuffix('n BIGINT')}n_before BIGINT, n_after BIGINT"
 
 
 def delivery_shares(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """What each delivery in ``rows`` contributes to each figure; rows equal in line number count once."""
-    loaded = load_incidents(rows).select(*DELIVERY, "line_no", "district", "ucr_ncic_code").distinct()
-    counts = matching.match_counts_with(loaded, lookup, [*DELIVERY, "district"])
+    """What each delivery in ``rows`` contributes to each figure; rows equal in line number count once.
+
+    Only that needs the lines shuffled. With many codes, counting lines per code
+    would hardly make them fewer, so each line looks up its categories by itself.
+    """
+    once = load_incidents(rows).select(*DELIVERY, "line_no", "district", "ucr_ncic_code").distinct()
+    counts = matching.match_lines(once, lookup, [*DELIVERY, "district"])
     return (rows.select(*DELIVERY).distinct().join(counts, DELIVERY, "left")
             .select(*DELIVERY, feed_day("file_name").alias("feed_day"), "district", "category",
                     F.coalesce("n", F.lit(0)).alias("n")))

@@ -5,7 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from blotter.operators import matching
+from blotter.sources.catalog import load_codes
 from blotter.streaming import deliveries, ingest, revisions, windowed
+from blotter.streaming.source import FEED_SCHEMA
 
 # Made-up catalog lines and feed files for the streaming tests.
 CATALOG = ["1101\t0\tTheft\tShoplifting\tM", "2201\t0\tBurglary\tHome\tF",
@@ -198,6 +203,19 @@ def test_one_micro_batch_applies_deliveries_in_landing_order(spark, scratch):
     assert [(r.landed_at, r.n_before, r.n_after) for r in log] == [(DAY, 0, 1), (later, 1, 3)]
 
 
+def test_shares_of_deliveries_shuffle_each_line_once(spark):
+    theft, both = incident("7/1/26", "1101"), incident("7/1/26", "2201")
+    rows = spark.createDataFrame([(FILE_A, 1, theft, DAY), (FILE_A, 1, theft, DAY), (FILE_A, 2, theft, DAY),
+                                  (FILE_A, 3, both, DAY), (FILE_B, 1, "nothing to load", DAY)], FEED_SCHEMA)
+    lookup = matching.category_lookup(load_codes(codes(spark)))
+    shares = revisions.delivery_shares(rows, F.broadcast(lookup))
+    assert sorted((r.file_name, r.category or "", r.n) for r in shares.collect()) == [
+        (FILE_A, "Burglary", 1), (FILE_A, "Theft", 2), (FILE_A, "Trespass", 1), (FILE_B, "", 0)]
+    plan = shares._jdf.queryExecution().executedPlan().toString()
+    shuffles = [x for x in plan.split("== Initial Plan ==")[0].splitlines() if "Exchange hashpartitioning(" in x]
+    assert len([x for x in shuffles if "_code#" in x]) == 1
+
+
 def finished_batches(out):
     return len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()])
 
